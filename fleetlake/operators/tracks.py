@@ -1,16 +1,17 @@
-"""Per-truck track sequencing: previous point, segment distance, runs.
+"""Per-truck track sequencing: previous point, segment distance, running sums.
 
 A truck's history is ordered by event time, then event id (NULLs first), with
 position, speed and delivery as final tie-breakers so the order is total.
 
 Skew: one truck may send a large share of all rows, and a window partitioned by
 truck alone would put that truck's whole history into one task. The track is
-therefore cut into time buckets (one hour by default). ``lag`` runs inside each
-(truck, bucket) window; the first row of a bucket takes its predecessor from the
-last row of the truck's previous non-empty bucket, found on a one-row-per-bucket
-summary. Rows without a time are bucketed by the first characters of their
-event id, which preserves their order as well. The largest task is then one
-truck-hour, whatever the skew.
+therefore cut into time buckets (one hour by default). Windows run inside each
+(truck, bucket); what a bucket needs from earlier buckets (the last point, a
+running total) comes from a one-row-per-bucket summary sequenced per truck.
+Rows without a time are bucketed by the first characters of their event id,
+which preserves their order too. The largest task is one truck-hour, whatever
+the skew. Bucket keys are made non-NULL so the joins back are plain equi-joins
+on the partitioning the windows already produced.
 """
 
 from __future__ import annotations
@@ -21,17 +22,31 @@ from pyspark.sql import functions as F
 from fleetlake.functions.geo import haversine_km
 
 TRACK_ORDER = ["event_ts", "event_id", "lat", "lon", "speed_kmh", "source_file", "landed_at"]
+BUCKET_KEYS = ["_tk_null", "_tk", "_tb_major", "_tb_minor"]
+_BEFORE_ALL = -(2 ** 62)
 
 
-def _order_cols(df: DataFrame) -> list[str]:
+def track_order(df: DataFrame) -> list[str]:
     return [c for c in TRACK_ORDER if c in df.columns]
 
 
-def _with_buckets(df: DataFrame, ts: str, bucket_seconds: int) -> DataFrame:
+def with_track_buckets(df: DataFrame, entity: str = "truck_id", ts: str = "event_ts",
+                       bucket_seconds: int = 3600) -> DataFrame:
     major = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
     minor = F.when(F.col(ts).isNull(), F.coalesce(F.substring("event_id", 1, 2), F.lit(""))) \
         .otherwise(F.lit(""))
-    return df.withColumn("_bkt_major", major).withColumn("_bkt_minor", minor)
+    return (df.withColumn("_tk_null", F.col(entity).isNull())
+            .withColumn("_tk", F.coalesce(F.col(entity).cast("string"), F.lit("")))
+            .withColumn("_tb_major", F.coalesce(major, F.lit(_BEFORE_ALL)))
+            .withColumn("_tb_minor", minor))
+
+
+def _within(order: list[str]) -> Window:
+    return Window.partitionBy(*BUCKET_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+
+
+def _across() -> Window:
+    return Window.partitionBy("_tk_null", "_tk").orderBy("_tb_major", "_tb_minor")
 
 
 def with_previous_point(df: DataFrame, entity: str = "truck_id", ts: str = "event_ts",
@@ -40,31 +55,41 @@ def with_previous_point(df: DataFrame, entity: str = "truck_id", ts: str = "even
     """Add ``previous_<c>`` for each ``carry`` column: the value on the entity's
     preceding row in track order (NULL for its first row), over its whole history.
     """
-    order = _order_cols(df)
-    b = _with_buckets(df, ts, bucket_seconds)
-    bucket_keys = [entity, "_bkt_major", "_bkt_minor"]
-    within = Window.partitionBy(*bucket_keys).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    order = track_order(df)
+    b = with_track_buckets(df, entity, ts, bucket_seconds)
+    within = _within(order)
     b = b.withColumn("_rn", F.row_number().over(within))
     for c in carry:
         b = b.withColumn(f"previous_{c}", F.lag(c).over(within))
 
-    # One row per (entity, bucket): its last point, then the previous bucket's.
     last = F.max(F.struct(*[F.col(c) for c in order],
                           F.struct(*[F.col(c).alias(c) for c in carry]).alias("_carry")))
-    buckets = b.groupBy(*bucket_keys).agg(last.alias("_last"))
-    across = Window.partitionBy(entity).orderBy(F.col("_bkt_major").asc_nulls_first(),
-                                               F.col("_bkt_minor").asc_nulls_first())
-    buckets = buckets.withColumn("_prev", F.lag(F.col("_last._carry")).over(across)) \
-        .select(*[F.col(k).alias(f"_k_{k}") for k in bucket_keys], "_prev")
-
-    firsts = b.filter(F.col("_rn") == 1)
-    cond = [firsts[k].eqNullSafe(buckets[f"_k_{k}"]) for k in bucket_keys]
-    firsts = firsts.join(buckets, cond, "left")
+    buckets = (b.groupBy(*BUCKET_KEYS).agg(last.alias("_last"))
+               .withColumn("_prev", F.lag(F.col("_last._carry")).over(_across()))
+               .select(*BUCKET_KEYS, "_prev"))
+    firsts = b.filter(F.col("_rn") == 1).join(buckets, BUCKET_KEYS, "left")
     for c in carry:
         firsts = firsts.withColumn(f"previous_{c}", F.col(f"_prev.{c}"))
-    firsts = firsts.drop("_prev", *[f"_k_{k}" for k in bucket_keys])
+    firsts = firsts.drop("_prev")
     rest = b.filter(F.col("_rn") > 1)
-    return firsts.unionByName(rest).drop("_rn", "_bkt_major", "_bkt_minor")
+    return firsts.unionByName(rest).drop("_rn", *BUCKET_KEYS)
+
+
+def with_running_sum(df: DataFrame, value: Column, out: str, entity: str = "truck_id",
+                     ts: str = "event_ts", bucket_seconds: int = 3600) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the entity's rows up to and
+    including this one in track order (a skew-safe cumulative sum)."""
+    order = track_order(df)
+    b = with_track_buckets(df.withColumn("_rs_v", value.cast("long")), entity, ts, bucket_seconds)
+    upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    b = b.withColumn("_rs_in", F.sum("_rs_v").over(upto))
+    before = _across().rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (b.groupBy(*BUCKET_KEYS).agg(F.sum("_rs_v").alias("_rs_tot"))
+               .withColumn("_rs_before", F.coalesce(F.sum("_rs_tot").over(before), F.lit(0)))
+               .select(*BUCKET_KEYS, "_rs_before"))
+    return (b.join(offsets, BUCKET_KEYS, "left")
+            .withColumn(out, (F.col("_rs_in") + F.col("_rs_before")).cast("long"))
+            .drop("_rs_v", "_rs_in", "_rs_before", *BUCKET_KEYS))
 
 
 def segment_km(lat="lat", lon="lon", prev_lat="previous_lat", prev_lon="previous_lon") -> Column:
@@ -74,6 +99,20 @@ def segment_km(lat="lat", lon="lon", prev_lat="previous_lat", prev_lon="previous
 
 
 def with_segments(df: DataFrame, entity: str = "truck_id", bucket_seconds: int = 3600) -> DataFrame:
-    """Silver rows plus previous_lat/lon/event_ts and segment_km."""
+    """Rows plus previous_lat/lon/event_ts and segment_km."""
     out = with_previous_point(df, entity=entity, bucket_seconds=bucket_seconds)
     return out.withColumn("segment_km", segment_km())
+
+
+def seconds_between(later: Column | str, earlier: Column | str) -> Column:
+    """Exact difference of two timestamps in seconds (fractions kept)."""
+    later = F.col(later) if isinstance(later, str) else later
+    earlier = F.col(earlier) if isinstance(earlier, str) else earlier
+    return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000.0)
+
+
+def whole_seconds_between(later, earlier) -> Column:
+    """Difference in seconds, rounded down."""
+    later = F.col(later) if isinstance(later, str) else later
+    earlier = F.col(earlier) if isinstance(earlier, str) else earlier
+    return F.floor((F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1_000_000)).cast("long")

@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, StringType, StructType
+
+from fleetlake.schemas import PING_FIELDS
 
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
-TEXT_FIELDS = ("truck_id", "event_ts", "event_id")
-NUMBER_FIELDS = ("lat", "lon", "speed_kmh")
 UNPARSEABLE = "UNPARSEABLE"
 EMPTY = "EMPTY"
 
@@ -57,20 +58,31 @@ def with_parsed_payload(files: DataFrame, payload: str = "payload") -> DataFrame
         .withColumn("_objects", F.coalesce(objects, F.array().cast("array<variant>")))
 
 
-def record_fields(obj: Column) -> list[Column]:
-    """Typed ping columns of one VARIANT object (text fields as text, numbers
-    as doubles, any other kind NULL; missing keys NULL, extra keys dropped)."""
+def record_fields(obj: Column, schema: StructType = PING_FIELDS) -> list[Column]:
+    """Typed columns of one VARIANT object under the pinned record ``schema``.
+
+    String fields take any value as text; numeric fields accept only JSON
+    numbers (integers are widened), boolean fields only booleans; any other kind
+    gives NULL. Missing keys give NULL and keys outside the schema are dropped.
+    """
     cols = []
-    for name in TEXT_FIELDS:
-        cols.append(F.try_variant_get(obj, f"$.{name}", "string").alias(name))
-    for name in NUMBER_FIELDS:
-        v = F.try_variant_get(obj, f"$.{name}", "variant")
-        cols.append(F.when(_any([F.schema_of_variant(v).startswith(n) for n in NUMERIC_KINDS]),
-                           F.try_variant_get(obj, f"$.{name}", "double")).alias(name))
+    for field in schema.fields:
+        name, dtype = field.name, field.dataType
+        path = f"$.{name}"
+        if isinstance(dtype, StringType):
+            cols.append(F.try_variant_get(obj, path, "string").alias(name))
+            continue
+        kind = F.schema_of_variant(F.try_variant_get(obj, path, "variant"))
+        if isinstance(dtype, BooleanType):
+            ok = kind == "BOOLEAN"
+        else:
+            ok = _any([kind.startswith(n) for n in NUMERIC_KINDS])
+        cols.append(F.when(ok, F.try_variant_get(obj, path, dtype.simpleString())).alias(name))
     return cols
 
 
-def landing_records(files: DataFrame, clock: Column | None = None) -> DataFrame:
+def landing_records(files: DataFrame, clock: Column | None = None,
+                    schema: StructType = PING_FIELDS) -> DataFrame:
     """One raw record per ping object of each parseable landing file.
 
     Columns: event_id, truck_id, event_ts (text), lat, lon, speed_kmh, source_file,
@@ -79,7 +91,7 @@ def landing_records(files: DataFrame, clock: Column | None = None) -> DataFrame:
     clock = clock if clock is not None else F.current_timestamp()
     parsed = with_parsed_payload(files)
     obj = parsed.select("source_file", "landed_at", F.explode("_objects").alias("_o"))
-    fields = obj.select("source_file", "landed_at", *record_fields(F.col("_o")))
+    fields = obj.select("source_file", "landed_at", *record_fields(F.col("_o"), schema))
     return fields.select("event_id", "truck_id", "event_ts", "lat", "lon", "speed_kmh",
                          "source_file", "landed_at", clock.alias("ingest_ts"))
 
