@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlake.schemas import CORRUPT_FILE, PING_FIELDS, RAW_FILE, RAW_RECORD
 from fleetlake.sources.landing import file_outcomes, landing_records
@@ -98,4 +98,7 @@ def corrupt_file_log(spark: SparkSession, paths: IngestPaths) -> DataFrame:
 
 
 def ingested_files(spark: SparkSession, paths: IngestPaths) -> DataFrame:
-    return read_parquet_table(spark, paths.file_log).select("source_file", "landed_at", "records", "corrupt")
+    schema = StructType([StructField("source_file", StringType()), StructField("landed_at", TimestampType()),
+                         StructField("records", LongType()), StructField("corrupt", BooleanType()),
+                         StructField(BATCH_COL, LongType())])
+    return read_parquet_table(spark, paths.file_log, schema).select("source_file", "landed_at", "records", "corrupt")

@@ -13,6 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import (
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
 from fleetlake.plans.gold import summarize_truck_days
 from fleetlake.schemas import TRUCK_DAY
 from fleetlake.sources.tables import table_exists
@@ -21,6 +31,14 @@ from fleetlake.streaming.sinks import overwrite_partitions, read_parquet_table
 BUCKET = "truck_bucket"
 DEFAULT_BUCKETS = 64
 LATEST_COLS = ["truck_id", "event_id", "event_ts", "lat", "lon", "speed_kmh"]
+LATEST_TABLE = StructType([StructField("truck_id", StringType()), StructField("event_id", StringType()),
+                           StructField("event_ts", TimestampType()), StructField("lat", DoubleType()),
+                           StructField("lon", DoubleType()), StructField("speed_kmh", DoubleType()),
+                           StructField(BUCKET, IntegerType())])
+TRUCK_DAY_TABLE = StructType(TRUCK_DAY.fields + [StructField(BUCKET, IntegerType())])
+FIRST_SEEN_TABLE = StructType([StructField("truck_id", StringType()),
+                               StructField("rows_in_first_batch", LongType()),
+                               StructField("first_batch_no", LongType())])
 
 
 def truck_bucket(n_buckets: int = DEFAULT_BUCKETS):
@@ -41,7 +59,7 @@ def upsert_latest_positions(spark: SparkSession, new_rows: DataFrame, path: str,
     rows = new_rows.filter(F.col("event_ts").isNotNull() & F.col("truck_id").isNotNull()) \
         .select(*LATEST_COLS).withColumn(BUCKET, truck_bucket(n_buckets))
     if table_exists(spark, path):
-        existing = read_parquet_table(spark, path).select(*LATEST_COLS, BUCKET) \
+        existing = read_parquet_table(spark, path, LATEST_TABLE).select(*LATEST_COLS, BUCKET) \
             .join(_touched(rows, n_buckets), BUCKET, "left_semi")
         rows = rows.unionByName(existing)
     best = F.max(F.struct("event_ts", "event_id", "lat", "lon", "speed_kmh"))
@@ -51,7 +69,7 @@ def upsert_latest_positions(spark: SparkSession, new_rows: DataFrame, path: str,
 
 
 def read_latest_positions(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_table(spark, path).select(*LATEST_COLS)
+    return read_parquet_table(spark, path, LATEST_TABLE).select(*LATEST_COLS)
 
 
 def upsert_truck_days(spark: SparkSession, touched_rows: DataFrame, silver: DataFrame, path: str,
@@ -70,7 +88,7 @@ def write_truck_days(days: DataFrame, path: str, n_buckets: int = DEFAULT_BUCKET
 
 
 def read_truck_days(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet_table(spark, path, TRUCK_DAY).select(*TRUCK_DAY.fieldNames())
+    return read_parquet_table(spark, path, TRUCK_DAY_TABLE).select(*TRUCK_DAY.fieldNames())
 
 
 def record_first_sightings(spark: SparkSession, new_rows: DataFrame, dim: DataFrame, path: str) -> None:
@@ -87,13 +105,12 @@ def record_first_sightings(spark: SparkSession, new_rows: DataFrame, dim: DataFr
                 F.col("_f._n").alias("rows_in_first_batch"))
     if table_exists(spark, path):
         low = new_rows.agg(F.min("batch_no").alias("_low"))
-        seen = read_parquet_table(spark, path).crossJoin(low) \
+        seen = read_parquet_table(spark, path, FIRST_SEEN_TABLE).crossJoin(low) \
             .filter(F.col("first_batch_no") < F.col("_low")).select("truck_id")
         first = first.join(seen, "truck_id", "left_anti")
     overwrite_partitions(first.checkpoint(), path, "first_batch_no")
 
 
 def read_first_sightings(spark: SparkSession, path: str) -> DataFrame:
-    df = read_parquet_table(spark, path)
-    return df.select("truck_id", F.col("first_batch_no").cast("long").alias("first_batch_no"),
-                     F.col("rows_in_first_batch").cast("long"))
+    return read_parquet_table(spark, path, FIRST_SEEN_TABLE) \
+        .select("truck_id", "first_batch_no", "rows_in_first_batch")
