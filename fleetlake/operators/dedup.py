@@ -79,15 +79,14 @@ def mark_batch_survivors(valid: DataFrame, history_ids: DataFrame | None = None,
         named = named.join(seen, key, "left")
     else:
         named = named.withColumn("_seen", F.lit(None).cast("boolean"))
-    by_key = Window.partitionBy(key).orderBy(F.col(batch), *order)
     by_key_batch = Window.partitionBy(key, batch)
     named = (named
-             .withColumn("_rn_key", F.row_number().over(by_key))
-             .withColumn("_rn_batch", F.row_number().over(by_key_batch.orderBy(*order)))
+             .withColumn("_batch_kept", F.row_number().over(by_key_batch.orderBy(*order)) == 1)
              .withColumn("_copies", F.count(F.lit(1)).over(by_key_batch))
-             .withColumn("_batch_kept", F.col("_rn_batch") == 1)
-             .withColumn("_inserted", (F.col("_rn_key") == 1) & F.col("_seen").isNull())
-             .drop("_rn_key", "_rn_batch", "_seen"))
+             .withColumn("_first_batch", F.min(batch).over(Window.partitionBy(key)))
+             .withColumn("_inserted", F.col("_batch_kept") & (F.col(batch) == F.col("_first_batch"))
+                         & F.col("_seen").isNull())
+             .drop("_first_batch", "_seen"))
     anon = valid.filter(F.col(key).isNull())
     anon = (anon
             .withColumn("_rn_batch", F.row_number().over(Window.partitionBy(batch).orderBy(*order)))

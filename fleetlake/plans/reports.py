@@ -16,6 +16,7 @@ from fleetlake.functions.time import batch_hour_start, batch_no, parse_event_ts,
 from fleetlake.operators.dedup import asc_nulls_last, duplicate_keys, duplicate_rows
 from fleetlake.operators.summary import round2
 from fleetlake.operators.tracks import (
+    TRACK_ORDER,
     seconds_between,
     whole_seconds_between,
     with_previous_point,
@@ -256,7 +257,7 @@ def stop_detection(silver: DataFrame, min_seconds: int = 600) -> DataFrame:
     base = _timed_trucks(silver).select(*PING_COLS)
     moving = F.col("speed_kmh").isNull() | (F.col("speed_kmh") != 0)
     runs = with_running_sum(base, F.when(moving, 1).otherwise(0), "_run").filter(~moving)
-    first = F.min(F.struct(*[F.col(c) for c in PING_COLS if c != "truck_id"]))
+    first = F.min(F.struct(*[F.col(c) for c in TRACK_ORDER]))
     stops = runs.groupBy("truck_id", "_run").agg(
         F.min("event_ts").alias("stop_start"), F.max("event_ts").alias("stop_end"),
         F.count(F.lit(1)).alias("pings"), first.alias("_first"))

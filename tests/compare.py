@@ -28,7 +28,7 @@ def _norm_value(v):
         if isinstance(v, list):
             return tuple(_norm_value(x) for x in v)
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        return None if math.isnan(v) else float(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
@@ -48,7 +48,7 @@ def rows_of(pdf: pd.DataFrame, columns: list[str]) -> list[tuple]:
 
 
 def spark_pdf(df) -> pd.DataFrame:
-    return pd.DataFrame([r.asDict() for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([list(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same(df, expected: pd.DataFrame, label: str = "") -> None:
@@ -56,14 +56,48 @@ def assert_same(df, expected: pd.DataFrame, label: str = "") -> None:
     assert sorted(cols) == sorted(expected.columns), (label, cols, list(expected.columns))
     expected = expected.copy()
     for name, dtype in df.dtypes:
+        if dtype in ("bigint", "int", "smallint", "tinyint", "double", "float"):
+            cast = int if dtype not in ("double", "float") else float
+            expected[name] = pd.Series([None if (x is None or x is pd.NA or x is pd.NaT
+                                                 or (isinstance(x, float) and math.isnan(x))) else cast(x)
+                                        for x in expected[name].astype(object)],
+                                       index=expected.index, dtype=object)
         if dtype == "date":
-            expected[name] = [None if (x is None or x is pd.NaT or (isinstance(x, float) and math.isnan(x)))
-                              else pd.Timestamp(x).date() for x in expected[name].astype(object)]
+            expected[name] = pd.Series([None if (x is None or x is pd.NaT or (isinstance(x, float) and math.isnan(x)))
+                                        else pd.Timestamp(x).date() for x in expected[name].astype(object)],
+                                       index=expected.index, dtype=object)
     got = rows_of(spark_pdf(df), cols)
     want = rows_of(expected, cols)
-    if got != want:
-        gs, ws = set(got), set(want)
-        extra = [r for r in got if r not in ws][:5]
-        missing = [r for r in want if r not in gs][:5]
-        raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected\n"
-                             f"unexpected: {extra}\nmissing: {missing}")
+    problems = _diff(got, want)
+    if problems:
+        raise AssertionError(f"{label}: {len(got)} rows vs {len(want)} expected\n{problems}")
+
+
+def _split(row):
+    exact = tuple(None if isinstance(v, float) else v for v in row)
+    floats = tuple(v for v in row if isinstance(v, float))
+    return exact, floats
+
+
+def _close(a, b) -> bool:
+    return len(a) == len(b) and all(math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6) for x, y in zip(a, b))
+
+
+def _diff(got, want) -> str:
+    """Multiset difference with float tolerance; empty string when equal."""
+    from collections import defaultdict
+    g, w = defaultdict(list), defaultdict(list)
+    for r in got:
+        k, f = _split(r)
+        g[k].append(f)
+    for r in want:
+        k, f = _split(r)
+        w[k].append(f)
+    bad = []
+    for k in set(g) | set(w):
+        a, b = sorted(g.get(k, [])), sorted(w.get(k, []))
+        if len(a) != len(b) or not all(_close(x, y) for x, y in zip(a, b)):
+            bad.append((k, a[:3], b[:3]))
+    if not bad:
+        return ""
+    return "\n".join(f"key={k} got={a} want={b}" for k, a, b in bad[:6])
