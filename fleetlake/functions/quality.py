@@ -47,3 +47,9 @@ def rejection_reason(lat="lat", lon="lon") -> Column:
         cond = ~rule(arg)
         expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
     return expr
+
+
+# SQL text of the same rules, for projections built in one call.
+VALID_SQL = "coalesce(lat BETWEEN -90 AND 90 AND lon BETWEEN -180 AND 180, false)"
+REASON_SQL = (f"CASE WHEN NOT coalesce(lat BETWEEN -90 AND 90, false) THEN '{INVALID_LATITUDE}' "
+              f"WHEN NOT coalesce(lon BETWEEN -180 AND 180, false) THEN '{INVALID_LONGITUDE}' END")

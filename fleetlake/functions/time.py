@@ -30,6 +30,17 @@ def parse_event_ts(text) -> Column:
     return F.when(t.rlike(ISO_EVENT_TIME), t.try_cast("timestamp"))
 
 
+def parse_event_ts_sql(text: str = "event_ts") -> str:
+    """SQL text of :func:`parse_event_ts` (one expression, built in the JVM)."""
+    return f"CASE WHEN {text} RLIKE r'{ISO_EVENT_TIME}' THEN try_cast({text} AS TIMESTAMP) END"
+
+
+def batch_no_sql(landed_at: str = "landed_at") -> str:
+    """SQL text of :func:`batch_no`."""
+    return (f"CAST(floor((unix_micros({landed_at}) - unix_micros(TIMESTAMP'{BATCH_ORIGIN}'))"
+            f" / {_HOUR_US}) AS BIGINT)")
+
+
 def utc_date(ts) -> Column:
     """Calendar day of a timestamp in UTC (the session zone)."""
     return F.to_date(_col(ts))

@@ -59,6 +59,10 @@ def dedup_by_key(df: DataFrame, key: str, order: Sequence[Column],
     return out.filter(F.col("_rn") == 1).drop("_rn")
 
 
+def order_sql(cols: Sequence[str], nulls: str = "LAST") -> str:
+    return ", ".join(f"{c} ASC NULLS {nulls}" for c in cols)
+
+
 def mark_batch_survivors(valid: DataFrame, history_ids: DataFrame | None = None,
                          key: str = "event_id", batch: str = "batch_no") -> DataFrame:
     """Label valid rows for the per-batch refinement in one shuffle by ``key``.
@@ -66,32 +70,33 @@ def mark_batch_survivors(valid: DataFrame, history_ids: DataFrame | None = None,
     Adds, for rows with a non-NULL key:
       _copies      rows with this key in the same batch
       _batch_kept  the row survives its batch's deduplication
-      _inserted    the row is the key's first accepted delivery (earliest batch,
-                   and the key is absent from ``history_ids``)
+      _inserted    the row is its batch's survivor in the key's earliest batch,
+                   and the key is absent from ``history_ids``
     NULL-key rows are partitioned by batch instead: one survivor per batch, always
     inserted, never a copy. The returned frame holds every valid row.
+
+    One explicit hash exchange on the key feeds all three windows: the
+    per-batch windows are clustered on (key, batch), which that partitioning
+    already satisfies, so no further shuffle is planned.
     """
-    order = asc_nulls_last(SURVIVOR_ORDER)
-    named = valid.filter(F.col(key).isNotNull()).repartition(key)
+    cols = valid.columns
+    order = order_sql(SURVIVOR_ORDER)
+    named = valid.where(f"{key} IS NOT NULL").repartition(key)
     if history_ids is not None:
-        seen = history_ids.select(key).filter(F.col(key).isNotNull()).distinct() \
-            .withColumn("_seen", F.lit(True))
+        seen = history_ids.where(f"{key} IS NOT NULL").selectExpr(key).distinct() \
+            .selectExpr(key, "true AS _seen")
         named = named.join(seen, key, "left")
     else:
-        named = named.withColumn("_seen", F.lit(None).cast("boolean"))
-    by_key_batch = Window.partitionBy(key, batch)
-    named = (named
-             .withColumn("_batch_kept", F.row_number().over(by_key_batch.orderBy(*order)) == 1)
-             .withColumn("_copies", F.count(F.lit(1)).over(by_key_batch))
-             .withColumn("_first_batch", F.min(batch).over(Window.partitionBy(key)))
-             .withColumn("_inserted", F.col("_batch_kept") & (F.col(batch) == F.col("_first_batch"))
-                         & F.col("_seen").isNull())
-             .drop("_first_batch", "_seen"))
-    anon = valid.filter(F.col(key).isNull())
-    anon = (anon
-            .withColumn("_rn_batch", F.row_number().over(Window.partitionBy(batch).orderBy(*order)))
-            .withColumn("_copies", F.lit(1).cast("long"))
-            .withColumn("_batch_kept", F.col("_rn_batch") == 1)
-            .withColumn("_inserted", F.col("_batch_kept"))
-            .drop("_rn_batch"))
+        named = named.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _seen")
+    per_batch = f"PARTITION BY {key}, {batch}"
+    named = named.selectExpr(
+        *cols, f"row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
+        f"count(1) OVER ({per_batch}) AS _copies",
+        f"min({batch}) OVER (PARTITION BY {key}) AS _first_batch", "_seen",
+    ).selectExpr(*cols, "_copies", "_batch_kept",
+                 f"_batch_kept AND {batch} = _first_batch AND _seen IS NULL AS _inserted")
+    anon = valid.where(f"{key} IS NULL").selectExpr(
+        *cols, "CAST(1 AS BIGINT) AS _copies",
+        f"row_number() OVER (PARTITION BY {batch} ORDER BY {order}) = 1 AS _batch_kept",
+    ).selectExpr("*", "_batch_kept AS _inserted")
     return named.unionByName(anon)

@@ -23,6 +23,9 @@ def round2(c: Column) -> Column:
     return F.round(c, 2)
 
 
+MEAN_2DP_SQL = ("CAST(round(try_divide(sum(CAST({c} AS DECIMAL(20,2))), count({c})), 2) AS DOUBLE)")
+
+
 def truck_day_summary(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per truck, UTC day and dimension attributes (NULLs form groups).
 
@@ -31,13 +34,13 @@ def truck_day_summary(segments: DataFrame, keys: list[str] | None = None) -> Dat
     hours are the span between the day's first and last whole second.
     """
     keys = keys or GOLD_KEYS
-    df = segments.withColumn("event_date", utc_date("event_ts"))
+    df = segments.selectExpr("*", "to_date(event_ts) AS event_date")
     return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("total_events"),
-        exact_mean_2dp("speed_kmh").alias("avg_speed_kmh"),
-        round2(F.max("speed_kmh")).alias("max_speed_kmh"),
-        round2(F.min("speed_kmh")).alias("min_speed_kmh"),
-        round2(F.sum("segment_km")).alias("distance_km"),
-        ((F.unix_timestamp(F.max("event_ts")) - F.unix_timestamp(F.min("event_ts"))) / F.lit(3600.0))
+        F.expr("count(1)").alias("total_events"),
+        F.expr(MEAN_2DP_SQL.format(c="speed_kmh")).alias("avg_speed_kmh"),
+        F.expr("round(max(speed_kmh), 2)").alias("max_speed_kmh"),
+        F.expr("round(min(speed_kmh), 2)").alias("min_speed_kmh"),
+        F.expr("round(sum(segment_km), 2)").alias("distance_km"),
+        F.expr("(unix_timestamp(max(event_ts)) - unix_timestamp(min(event_ts))) / 3600.0D")
         .alias("active_hours"),
     )

@@ -19,34 +19,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.geo import haversine_km
+from fleetlake.functions.geo import haversine_km, haversine_km_sql
 
 TRACK_ORDER = ["event_ts", "event_id", "lat", "lon", "speed_kmh", "source_file", "landed_at"]
 BUCKET_KEYS = ["_tk_null", "_tk", "_tb_major", "_tb_minor"]
 _BEFORE_ALL = -(2 ** 62)
 
 
-def track_order(df: DataFrame) -> list[str]:
-    return [c for c in TRACK_ORDER if c in df.columns]
+def track_order(cols: list[str]) -> list[str]:
+    return [c for c in TRACK_ORDER if c in cols]
+
+
+def _order_sql(order: list[str]) -> str:
+    return ", ".join(f"{c} ASC NULLS FIRST" for c in order)
+
+
+WITHIN = "PARTITION BY _tk_null, _tk, _tb_major, _tb_minor"
+ACROSS = "PARTITION BY _tk_null, _tk ORDER BY _tb_major, _tb_minor"
 
 
 def with_track_buckets(df: DataFrame, entity: str = "truck_id", ts: str = "event_ts",
                        bucket_seconds: int = 3600) -> DataFrame:
-    major = F.floor(F.unix_micros(F.col(ts)) / F.lit(bucket_seconds * 1_000_000)).cast("long")
-    minor = F.when(F.col(ts).isNull(), F.coalesce(F.substring("event_id", 1, 2), F.lit(""))) \
-        .otherwise(F.lit(""))
-    return (df.withColumn("_tk_null", F.col(entity).isNull())
-            .withColumn("_tk", F.coalesce(F.col(entity).cast("string"), F.lit("")))
-            .withColumn("_tb_major", F.coalesce(major, F.lit(_BEFORE_ALL)))
-            .withColumn("_tb_minor", minor))
+    return df.selectExpr(
+        "*", f"{entity} IS NULL AS _tk_null", f"coalesce(CAST({entity} AS STRING), '') AS _tk",
+        f"coalesce(CAST(floor(unix_micros({ts}) / {bucket_seconds * 1_000_000}) AS BIGINT), "
+        f"{_BEFORE_ALL}L) AS _tb_major",
+        f"CASE WHEN {ts} IS NULL THEN coalesce(substring(event_id, 1, 2), '') ELSE '' END AS _tb_minor")
 
 
-def _within(order: list[str]) -> Window:
-    return Window.partitionBy(*BUCKET_KEYS).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+def _bucketed(df: DataFrame, entity: str, ts: str, bucket_seconds: int) -> DataFrame:
+    """Rows with bucket keys, hash-partitioned on them by one explicit exchange.
 
-
-def _across() -> Window:
-    return Window.partitionBy("_tk_null", "_tk").orderBy("_tb_major", "_tb_minor")
+    Every branch below (the in-bucket window and the per-bucket summary) starts
+    from this same exchange, so Spark reuses it and the input is computed once.
+    """
+    return with_track_buckets(df, entity, ts, bucket_seconds).repartition(*BUCKET_KEYS)
 
 
 def with_previous_point(df: DataFrame, entity: str = "truck_id", ts: str = "event_ts",
@@ -55,41 +62,34 @@ def with_previous_point(df: DataFrame, entity: str = "truck_id", ts: str = "even
     """Add ``previous_<c>`` for each ``carry`` column: the value on the entity's
     preceding row in track order (NULL for its first row), over its whole history.
     """
-    order = track_order(df)
-    b = with_track_buckets(df, entity, ts, bucket_seconds)
-    within = _within(order)
-    b = b.withColumn("_rn", F.row_number().over(within))
-    for c in carry:
-        b = b.withColumn(f"previous_{c}", F.lag(c).over(within))
-
-    last = F.max(F.struct(*[F.col(c) for c in order],
-                          F.struct(*[F.col(c).alias(c) for c in carry]).alias("_carry")))
-    buckets = (b.groupBy(*BUCKET_KEYS).agg(last.alias("_last"))
-               .withColumn("_prev", F.lag(F.col("_last._carry")).over(_across()))
-               .select(*BUCKET_KEYS, "_prev"))
-    firsts = b.filter(F.col("_rn") == 1).join(buckets, BUCKET_KEYS, "left")
-    for c in carry:
-        firsts = firsts.withColumn(f"previous_{c}", F.col(f"_prev.{c}"))
-    firsts = firsts.drop("_prev")
-    rest = b.filter(F.col("_rn") > 1)
-    return firsts.unionByName(rest).drop("_rn", *BUCKET_KEYS)
-
-
-def with_running_sum(df: DataFrame, value: Column, out: str, entity: str = "truck_id",
+    cols = df.columns
+    order = track_order(cols)
+    b = _bucketed(df, entity, ts, bucket_seconds)
+    carry_struct = "named_struct(" + ", ".join(f"'{c}', {c}" for c in carry) + ")"
+    last = "max(named_struct(" + ", ".join(f"'{c}', {c}" for c in order) + f", '_carry', {carry_struct}))"
+    buckets = b.groupBy(*BUCKET_KEYS).agg(F.expr(last).alias("_last")) \
+        .selectExpr(*BUCKET_KEYS, f"lag(_last._carry) OVER ({ACROSS}) AS _prev")
+    within = f"{WITHIN} ORDER BY {_order_sql(order)}"
+    out = b.selectExpr("*", f"row_number() OVER ({within}) = 1 AS _first",
+                       *[f"lag({c}) OVER ({within}) AS _lag_{c}" for c in carry])
+    return out.join(buckets, BUCKET_KEYS, "left").selectExpr(
+        *cols, *[f"CASE WHEN _first THEN _prev.{c} ELSE _lag_{c} END AS previous_{c}" for c in carry])
+
+
+def with_running_sum(df: DataFrame, value: str, out: str, entity: str = "truck_id",
                      ts: str = "event_ts", bucket_seconds: int = 3600) -> DataFrame:
-    """Add ``out``: the sum of ``value`` over the entity's rows up to and
-    including this one in track order (a skew-safe cumulative sum)."""
-    order = track_order(df)
-    b = with_track_buckets(df.withColumn("_rs_v", value.cast("long")), entity, ts, bucket_seconds)
-    upto = _within(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    b = b.withColumn("_rs_in", F.sum("_rs_v").over(upto))
-    before = _across().rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (b.groupBy(*BUCKET_KEYS).agg(F.sum("_rs_v").alias("_rs_tot"))
-               .withColumn("_rs_before", F.coalesce(F.sum("_rs_tot").over(before), F.lit(0)))
-               .select(*BUCKET_KEYS, "_rs_before"))
-    return (b.join(offsets, BUCKET_KEYS, "left")
-            .withColumn(out, (F.col("_rs_in") + F.col("_rs_before")).cast("long"))
-            .drop("_rs_v", "_rs_in", "_rs_before", *BUCKET_KEYS))
+    """Add ``out``: the sum of the SQL expression ``value`` over the entity's rows
+    up to and including this one in track order (a skew-safe cumulative sum)."""
+    cols = df.columns
+    order = track_order(cols)
+    b = _bucketed(df.selectExpr("*", f"CAST({value} AS BIGINT) AS _rs_v"), entity, ts, bucket_seconds)
+    offsets = b.groupBy(*BUCKET_KEYS).agg(F.expr("sum(_rs_v)").alias("_rs_tot")).selectExpr(
+        *BUCKET_KEYS, f"coalesce(sum(_rs_tot) OVER ({ACROSS} ROWS BETWEEN UNBOUNDED PRECEDING "
+                      f"AND 1 PRECEDING), 0L) AS _rs_before")
+    within = f"{WITHIN} ORDER BY {_order_sql(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+    return (b.selectExpr("*", f"sum(_rs_v) OVER ({within}) AS _rs_in")
+            .join(offsets, BUCKET_KEYS, "left")
+            .selectExpr(*cols, f"CAST(_rs_in + _rs_before AS BIGINT) AS {out}"))
 
 
 def segment_km(lat="lat", lon="lon", prev_lat="previous_lat", prev_lon="previous_lon") -> Column:
@@ -98,10 +98,14 @@ def segment_km(lat="lat", lon="lon", prev_lat="previous_lat", prev_lon="previous
         .otherwise(haversine_km(prev_lat, prev_lon, lat, lon))
 
 
+SEGMENT_KM_SQL = ("CASE WHEN previous_lat IS NULL OR previous_lon IS NULL THEN 0.0D ELSE "
+                  + haversine_km_sql("previous_lat", "previous_lon", "lat", "lon") + " END")
+
+
 def with_segments(df: DataFrame, entity: str = "truck_id", bucket_seconds: int = 3600) -> DataFrame:
     """Rows plus previous_lat/lon/event_ts and segment_km."""
     out = with_previous_point(df, entity=entity, bucket_seconds=bucket_seconds)
-    return out.withColumn("segment_km", segment_km())
+    return out.selectExpr("*", f"{SEGMENT_KM_SQL} AS segment_km")
 
 
 def seconds_between(later: Column | str, earlier: Column | str) -> Column:

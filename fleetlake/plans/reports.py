@@ -234,8 +234,8 @@ def ping_gaps(silver: DataFrame, min_gap_seconds: int = 3600) -> DataFrame:
                     whole_seconds_between("event_ts", "previous_event_ts").alias("gap_seconds")))
 
 
-def _split_runs(rows: DataFrame, starts: Column, out: str) -> DataFrame:
-    return with_running_sum(rows, F.when(starts, 1).otherwise(0), out)
+def _split_runs(rows: DataFrame, starts: str, out: str) -> DataFrame:
+    return with_running_sum(rows, f"CASE WHEN {starts} THEN 1 ELSE 0 END", out)
 
 
 def trip_segmentation(silver: DataFrame, pause_seconds: int = 1800) -> DataFrame:
@@ -244,7 +244,7 @@ def trip_segmentation(silver: DataFrame, pause_seconds: int = 1800) -> DataFrame
     gap = F.unix_micros("event_ts") - F.unix_micros("previous_event_ts")
     starts = F.col("previous_event_ts").isNull() | (gap > pause_seconds * 1_000_000)
     seg = seg.withColumn("_start", starts)
-    trips = _split_runs(seg, F.col("_start"), "_trip")
+    trips = _split_runs(seg, "_start", "_trip")
     return trips.groupBy("truck_id", "_trip").agg(
         F.min("event_ts").alias("trip_start"), F.max("event_ts").alias("trip_end"),
         F.count(F.lit(1)).alias("pings"),
@@ -255,8 +255,8 @@ def trip_segmentation(silver: DataFrame, pause_seconds: int = 1800) -> DataFrame
 def stop_detection(silver: DataFrame, min_seconds: int = 600) -> DataFrame:
     """Maximal runs of consecutive zero-speed rows lasting at least ``min_seconds``."""
     base = _timed_trucks(silver).select(*PING_COLS)
-    moving = F.col("speed_kmh").isNull() | (F.col("speed_kmh") != 0)
-    runs = with_running_sum(base, F.when(moving, 1).otherwise(0), "_run").filter(~moving)
+    moving = "(speed_kmh IS NULL OR speed_kmh <> 0)"
+    runs = with_running_sum(base, f"CASE WHEN {moving} THEN 1 ELSE 0 END", "_run").where(f"NOT {moving}")
     first = F.min(F.struct(*[F.col(c) for c in TRACK_ORDER]))
     stops = runs.groupBy("truck_id", "_run").agg(
         F.min("event_ts").alias("stop_start"), F.max("event_ts").alias("stop_end"),

@@ -14,11 +14,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.quality import coordinates_valid, rejection_reason
-from fleetlake.functions.time import batch_no, parse_event_ts
+from fleetlake.functions.quality import REASON_SQL, VALID_SQL
+from fleetlake.functions.time import batch_no_sql, parse_event_ts_sql
 from fleetlake.operators.dedup import mark_batch_survivors
 from fleetlake.operators.enrich import enrich
 from fleetlake.schemas import DIMENSION_ATTRS
@@ -36,62 +36,53 @@ class Refined:
 
 def with_batch(records: DataFrame) -> DataFrame:
     """Records with ``batch_no`` (landing hour) and ``event_ts`` parsed to UTC."""
-    out = records
-    if "batch_no" not in out.columns:
-        out = out.withColumn("batch_no", batch_no("landed_at"))
-    if dict(out.dtypes)["event_ts"] == "string":
-        out = out.withColumn("event_ts", parse_event_ts("event_ts"))
-    return out.select(*RECORD_COLS)
+    types = dict(records.dtypes)
+    ts = parse_event_ts_sql("event_ts") if types["event_ts"] == "string" else "event_ts"
+    batch = "batch_no" if "batch_no" in types else batch_no_sql("landed_at")
+    return records.selectExpr("event_id", "truck_id", f"{ts} AS event_ts", "lat", "lon", "speed_kmh",
+                              "source_file", "landed_at", f"{batch} AS batch_no")
 
 
-def quarantine_rows(records: DataFrame, clock: Column | None = None) -> DataFrame:
+def quarantine_rows(records: DataFrame, clock: str = "current_timestamp()") -> DataFrame:
     """Rows with an invalid position, labelled with the first failing rule."""
-    clock = clock if clock is not None else F.current_timestamp()
-    return (records.filter(~coordinates_valid())
-            .withColumn("rejection_reason", rejection_reason())
-            .withColumn("quarantine_ts", clock))
+    return records.where(f"NOT {VALID_SQL}").selectExpr(
+        *RECORD_COLS, f"{REASON_SQL} AS rejection_reason", f"{clock} AS quarantine_ts")
 
 
 def labelled_valid(records: DataFrame, history_ids: DataFrame | None = None) -> DataFrame:
-    return mark_batch_survivors(records.filter(coordinates_valid()), history_ids)
+    return mark_batch_survivors(records.where(VALID_SQL), history_ids)
 
 
 def silver_rows(labelled: DataFrame, dim: DataFrame, vehicle_type: bool = False) -> DataFrame:
     attrs = DIMENSION_ATTRS + (["vehicle_type"] if vehicle_type else [])
-    kept = labelled.filter(F.col("_inserted")).select(*RECORD_COLS)
+    kept = labelled.where("_inserted").select(*RECORD_COLS)
     return enrich(kept, dim, "truck_id", attrs).select(*RECORD_COLS, *attrs)
 
 
-def batch_metrics(records: DataFrame, labelled: DataFrame, clock: Column | None = None) -> DataFrame:
+def batch_metrics(records: DataFrame, labelled: DataFrame, clock: str = "current_timestamp()") -> DataFrame:
     """One row per non-empty batch with its quality counts.
 
     invalid + duplicates_removed + already_seen + inserted = processed.
     """
-    clock = clock if clock is not None else F.current_timestamp()
     per_batch = records.groupBy("batch_no").agg(
-        F.count_distinct("source_file").alias("files"),
-        F.count(F.lit(1)).alias("processed_count"),
-        F.count_if(~coordinates_valid()).alias("invalid_coordinate_count"))
+        F.expr("count(DISTINCT source_file)").alias("files"),
+        F.expr("count(1)").alias("processed_count"),
+        F.expr(f"count_if(NOT {VALID_SQL})").alias("invalid_coordinate_count"))
     valid = labelled.groupBy("batch_no").agg(
-        F.count(F.lit(1)).alias("_valid"),
-        F.count_if(F.col("event_id").isNotNull() & (F.col("_copies") > 1)).alias("duplicate_count"),
-        F.count_if(F.col("_batch_kept")).alias("_kept"),
-        F.count_if(F.col("_inserted")).alias("silver_inserted_count"))
-    zero = F.lit(0).cast("long")
-    return (per_batch.join(valid, "batch_no", "left")
-            .select(F.col("batch_no").alias("batch_id"), "files", "processed_count",
-                    "invalid_coordinate_count",
-                    F.coalesce("duplicate_count", zero).alias("duplicate_count"),
-                    (F.coalesce(F.col("_valid"), zero) - F.coalesce(F.col("_kept"), zero))
-                    .alias("duplicates_removed_count"),
-                    (F.coalesce(F.col("_kept"), zero) - F.coalesce(F.col("silver_inserted_count"), zero))
-                    .alias("already_seen_count"),
-                    F.coalesce("silver_inserted_count", zero).alias("silver_inserted_count"),
-                    clock.alias("processed_ts")))
+        F.expr("count(1)").alias("_valid"),
+        F.expr("count_if(event_id IS NOT NULL AND _copies > 1)").alias("_dup"),
+        F.expr("count_if(_batch_kept)").alias("_kept"),
+        F.expr("count_if(_inserted)").alias("_ins"))
+    return per_batch.join(valid, "batch_no", "left").selectExpr(
+        "batch_no AS batch_id", "files", "processed_count", "invalid_coordinate_count",
+        "coalesce(_dup, 0L) AS duplicate_count",
+        "coalesce(_valid, 0L) - coalesce(_kept, 0L) AS duplicates_removed_count",
+        "coalesce(_kept, 0L) - coalesce(_ins, 0L) AS already_seen_count",
+        "coalesce(_ins, 0L) AS silver_inserted_count", f"{clock} AS processed_ts")
 
 
 def refine(records: DataFrame, dim: DataFrame, history_ids: DataFrame | None = None,
-           clock: Column | None = None, vehicle_type: bool = False) -> Refined:
+           clock: str = "current_timestamp()", vehicle_type: bool = False) -> Refined:
     """Quarantine, clean rows and metrics for the batches present in ``records``."""
     recs = with_batch(records)
     labelled = labelled_valid(recs, history_ids)

@@ -81,7 +81,7 @@ def session_trips(silver: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     gap = F.unix_micros("event_ts") - F.unix_micros("previous_event_ts")
     starts = F.col("previous_event_ts").isNull() | (gap >= gap_seconds * 1_000_000)
     runs = with_running_sum(prev.withColumn("_start", starts),
-                            F.when(F.col("_start"), 1).otherwise(0), "_session")
+                            "CASE WHEN _start THEN 1 ELSE 0 END", "_session")
     out = runs.groupBy("truck_id", "_session").agg(
         F.min("event_ts").alias("session_start"), F.max("event_ts").alias("_last"),
         F.count(F.lit(1)).alias("pings"), F.max("speed_kmh").alias("max_speed_kmh"))
