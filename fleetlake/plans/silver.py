@@ -12,7 +12,7 @@ as a continuation.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,11 +27,32 @@ RECORD_COLS = ["event_id", "truck_id", "event_ts", "lat", "lon", "speed_kmh", "s
                "landed_at", "batch_no"]
 
 
-@dataclass
 class Refined:
-    silver: DataFrame
-    quarantine: DataFrame
-    metrics: DataFrame
+    """The three outputs of a refinement, each built only when first used."""
+
+    def __init__(self, records: DataFrame, dim: DataFrame, history_ids: DataFrame | None,
+                 clock: str, vehicle_type: bool):
+        self._args = (records, dim, history_ids, clock, vehicle_type)
+
+    @cached_property
+    def _recs(self) -> DataFrame:
+        return with_batch(self._args[0])
+
+    @cached_property
+    def _labelled(self) -> DataFrame:
+        return labelled_valid(self._recs, self._args[2])
+
+    @cached_property
+    def silver(self) -> DataFrame:
+        return silver_rows(self._labelled, self._args[1], self._args[4])
+
+    @cached_property
+    def quarantine(self) -> DataFrame:
+        return quarantine_rows(self._recs, self._args[3])
+
+    @cached_property
+    def metrics(self) -> DataFrame:
+        return batch_metrics(self._recs, self._labelled, self._args[3])
 
 
 def with_batch(records: DataFrame) -> DataFrame:
@@ -84,8 +105,4 @@ def batch_metrics(records: DataFrame, labelled: DataFrame, clock: str = "current
 def refine(records: DataFrame, dim: DataFrame, history_ids: DataFrame | None = None,
            clock: str = "current_timestamp()", vehicle_type: bool = False) -> Refined:
     """Quarantine, clean rows and metrics for the batches present in ``records``."""
-    recs = with_batch(records)
-    labelled = labelled_valid(recs, history_ids)
-    return Refined(silver=silver_rows(labelled, dim, vehicle_type),
-                   quarantine=quarantine_rows(recs, clock),
-                   metrics=batch_metrics(recs, labelled, clock))
+    return Refined(records, dim, history_ids, clock, vehicle_type)

@@ -70,13 +70,13 @@ def ingest_landing(spark: SparkSession, files: DataFrame, paths: IngestPaths) ->
     def process(batch: DataFrame, batch_id: int) -> None:
         outcomes = file_outcomes(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         records = landing_records(batch, schema=schema).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        overwrite_partitions(records, paths.raw, BATCH_COL)
+        overwrite_partitions(records, paths.raw, BATCH_COL, cluster=False)
         overwrite_partitions(outcomes.filter(F.col("reason").isNotNull())
                              .select("source_file", "landed_at", "reason", "payload_chars",
                                      F.current_timestamp().alias("ingest_ts"), BATCH_COL),
-                             paths.corrupt, BATCH_COL)
+                             paths.corrupt, BATCH_COL, cluster=False)
         overwrite_partitions(outcomes.select("source_file", "landed_at", "records", "corrupt", BATCH_COL),
-                             paths.file_log, BATCH_COL)
+                             paths.file_log, BATCH_COL, cluster=False)
 
     q = (files.writeStream.foreachBatch(process).option("checkpointLocation", paths.checkpoint)
          .trigger(availableNow=True).start())

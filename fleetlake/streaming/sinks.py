@@ -12,7 +12,7 @@ from fleetlake.sources.tables import table_exists
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
-                         spread: Sequence[str] = ()) -> None:
+                         spread: Sequence[str] = (), cluster: bool = True) -> None:
     """Replace exactly the partitions present in ``df`` (dynamic overwrite).
 
     A replayed micro-batch computes the same partitions and so replaces its
@@ -20,11 +20,13 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str,
     partition column (then ``spread``), so each task writes a contiguous run of
     partitions: about one file per partition instead of one per task and
     partition, while a very large partition can still be split across tasks
-    by the ``spread`` columns.
+    by the ``spread`` columns. ``cluster=False`` skips that shuffle, for writes
+    whose rows all share one partition value (a micro-batch's own partition).
     """
-    keys = [F.col(partition_col)] + [F.col(c) for c in spread]
-    (df.repartitionByRange(*keys).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
+    if cluster:
+        df = df.repartitionByRange(*([F.col(partition_col)] + [F.col(c) for c in spread]))
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(path))
 
 
 def read_parquet_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
