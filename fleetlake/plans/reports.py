@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.quality import coordinates_valid
 from fleetlake.functions.time import batch_hour_start, batch_no, parse_event_ts, utc_date
 from fleetlake.operators.dedup import asc_nulls_last, duplicate_keys, duplicate_rows
+from fleetlake.operators.ranking import rank_desc
 from fleetlake.operators.summary import round2
 from fleetlake.operators.tracks import (
     TRACK_ORDER,
@@ -453,8 +454,7 @@ def top_trucks_by_daily_distance(gold: DataFrame, k: int = 10) -> DataFrame:
 def truck_distance_rank_in_region(gold: DataFrame) -> DataFrame:
     per = _truck_day_distance(gold, ["region"])
     totals = per.groupBy("region", "event_date").agg(F.sum("distance_km").alias("_total"))
-    w = Window.partitionBy("region", "event_date").orderBy(F.col("distance_km").desc())
-    ranked = per.withColumn("rank", F.rank().over(w))
+    ranked = rank_desc(per, ["region", "event_date"], "distance_km")
     out = ranked.join(totals, [ranked["region"].eqNullSafe(totals["region"]),
                                ranked["event_date"] == totals["event_date"]])
     return out.select(ranked["region"], ranked["event_date"], "truck_id", "distance_km", "rank",
