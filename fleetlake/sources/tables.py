@@ -33,3 +33,27 @@ def scan_if_exists(spark: SparkSession, path: str, schema: StructType) -> DataFr
     if table_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def register_table(spark: SparkSession, database: str, name: str, path: str,
+                   schema: StructType | None = None) -> str:
+    """Create the database if needed and register ``database.name`` over the
+    Parquet folder at ``path`` unless it is already registered.
+
+    The session catalog may be in-memory, so paths stay the durable identity and
+    tables are registered again when a job starts; returns the qualified name.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    qualified = f"`{database}`.`{name}`"
+    if not spark.catalog.tableExists(name, database):
+        cols = f"({schema.toDDL()}) " if schema is not None else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} {cols}USING parquet LOCATION '{path}'")
+    return qualified
+
+
+def rows_source(spark: SparkSession, rows, schema: StructType | str, view: str | None = None) -> DataFrame:
+    """Literal rows as a relation, optionally visible to SQL under ``view``."""
+    df = spark.createDataFrame(rows, schema)
+    if view:
+        df.createOrReplaceTempView(view)
+    return df
