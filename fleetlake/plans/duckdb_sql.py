@@ -505,3 +505,15 @@ DAILY_DISTANCE_BY_VEHICLE_TYPE_SQL = (
 SELECT vehicle_type, event_date, count(DISTINCT truck_id) AS trucks, sum(total_events) AS events,
        sum(distance_km) AS distance_km
 FROM gold WHERE event_date IS NOT NULL GROUP BY ALL""")
+
+DRIVER_SPEEDING_DAILY_SQL = _with(chain("silver")) + f"""
+SELECT driver, {UTC_DATE.format(c='event_ts')} AS event_date, count(*) AS pings,
+       count(*) FILTER (WHERE speed_kmh > 100) AS speeding_pings,
+       count(*) FILTER (WHERE speed_kmh > 100) / count(*) AS speeding_share, max(speed_kmh) AS max_speed_kmh
+FROM silver WHERE event_ts IS NOT NULL AND driver IS NOT NULL GROUP BY ALL"""
+
+TRUCK_IDLE_SHARE_DAILY_SQL = _with(chain("silver")) + f"""
+SELECT truck_id, {UTC_DATE.format(c='event_ts')} AS event_date, count(*) AS pings,
+       count(*) FILTER (WHERE speed_kmh = 0) AS idle_pings,
+       CASE WHEN count(speed_kmh) > 0 THEN count(*) FILTER (WHERE speed_kmh = 0) / count(speed_kmh) END AS idle_share
+FROM silver WHERE event_ts IS NOT NULL GROUP BY ALL"""

@@ -399,3 +399,11 @@ def stream_quality_alerts(spark, d):
 
 def stream_unknown_truck_first_seen(spark, d):
     return W.unknown_truck_first_seen(_silver(spark, d), _dim(spark, d))
+
+
+def driver_speeding_daily(spark, d):
+    return R.driver_speeding_daily(_silver(spark, d))
+
+
+def truck_idle_share_daily(spark, d):
+    return R.truck_idle_share_daily(_silver(spark, d))

@@ -541,3 +541,26 @@ def stream_quality_alerts(metrics: DataFrame, min_rows: int = 20, max_share: flo
     return (metrics.filter((F.col("processed_count") >= min_rows) & (share > max_share))
             .select("batch_id", "files", "processed_count", "invalid_coordinate_count",
                     share.alias("invalid_share")))
+
+
+# ---------------------------------------------------------------- driver and idle
+
+def driver_speeding_daily(silver: DataFrame, limit_kmh: float = 100.0) -> DataFrame:
+    """Per driver and UTC day: readings, readings above the limit, their share and
+    the top speed, over clean events of trucks with a known driver."""
+    base = silver.where("event_ts IS NOT NULL AND driver IS NOT NULL")
+    return base.groupBy("driver", F.to_date("event_ts").alias("event_date")).agg(
+        F.expr("count(1)").alias("pings"),
+        F.expr(f"count_if(speed_kmh > {limit_kmh})").alias("speeding_pings"),
+        F.expr(f"count_if(speed_kmh > {limit_kmh}) / count(1)").alias("speeding_share"),
+        F.expr("max(speed_kmh)").alias("max_speed_kmh"))
+
+
+def truck_idle_share_daily(silver: DataFrame) -> DataFrame:
+    """Per truck and UTC day: readings, readings at exactly zero speed and their
+    share among readings with a known speed (NULL when none has one)."""
+    base = silver.where("event_ts IS NOT NULL")
+    return base.groupBy("truck_id", F.to_date("event_ts").alias("event_date")).agg(
+        F.expr("count(1)").alias("pings"),
+        F.expr("count_if(speed_kmh = 0)").alias("idle_pings"),
+        F.expr("try_divide(count_if(speed_kmh = 0), count(speed_kmh))").alias("idle_share"))
