@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the jobs compute.
+"""Expected-result SQL (DuckDB dialect) stating what the jobs compute.
 
 Each ``*_SQL`` constant is a complete query over views named like the input
 tables (``gps_pings``, ``truck_details``, ``truck_loads``). The test-suite runs

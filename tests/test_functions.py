@@ -11,6 +11,7 @@ from fleetlake.functions.time import batch_no, parse_event_ts, parse_event_ts_sq
 
 UTC = dt.timezone.utc
 
+# Made-up event-time texts and positions covering each accepted and rejected form.
 CASES = [
     ("2025-06-02T05:53:05Z", dt.datetime(2025, 6, 2, 5, 53, 5)),
     ("2025-06-02T05:53:05.250Z", dt.datetime(2025, 6, 2, 5, 53, 5, 250000)),
@@ -43,7 +44,7 @@ def test_parse_event_ts(spark, use_sql):
     assert [_naive_utc(g) for g in got] == [e for _, e in CASES]
 
 
-def test_haversine_reference_distances(spark):
+def test_haversine_known_distances(spark):
     df = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (0.0, 179.5, 0.0, -179.5), (0.0, 0.0, 0.0, 1.0),
                                 (10.0, 10.0, 10.0, 10.0), (None, 1.0, 1.0, 1.0)],
                                "a double, b double, c double, d double")
