@@ -133,3 +133,21 @@ def test_truck_day_upsert_matches_full_summary(spark, small_dir, pings):
     U.upsert_truck_days(spark, late, silver, table)
     U.upsert_truck_days(spark, late, silver, table)
     assert_same(U.read_truck_days(spark, table), spark_pdf(summarize_truck_days(silver)), "upsert")
+
+
+def test_sliding_and_session_streams_equal_batch_plans(spark, small_dir, pings):
+    dim = spark.read.parquet(f"{small_dir}/truck_details.parquet")
+    silver = refine(pings, dim).silver
+    root = new_work_dir(spark, "t-windows")
+    src = f"{root}/silver"
+    early = F.col("landed_at") < F.lit(CUT).cast("timestamp")
+    silver.filter(early).write.parquet(src)
+    def stream():
+        return spark.readStream.schema(silver.schema).parquet(src)
+    W.run_to_table(spark, W.sliding_speed(stream()), f"{root}/sliding", f"{root}/ck1", mode="complete")
+    W.run_to_table(spark, W.session_trips_stream(stream()), f"{root}/sessions", f"{root}/ck2", mode="complete")
+    silver.filter(~early).write.mode("append").parquet(src)
+    W.run_to_table(spark, W.sliding_speed(stream()), f"{root}/sliding", f"{root}/ck1", mode="complete")
+    W.run_to_table(spark, W.session_trips_stream(stream()), f"{root}/sessions", f"{root}/ck2", mode="complete")
+    assert_same(spark.read.parquet(f"{root}/sliding"), spark_pdf(W.sliding_speed(silver)), "sliding")
+    assert_same(spark.read.parquet(f"{root}/sessions"), spark_pdf(W.session_trips(silver)), "sessions")
