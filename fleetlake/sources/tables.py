@@ -57,3 +57,16 @@ def rows_source(spark: SparkSession, rows, schema: StructType | str, view: str |
     if view:
         df.createOrReplaceTempView(view)
     return df
+
+
+def read_input_stream(spark: SparkSession, data_dir: str, name: str, schema: StructType,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream over the files of input table ``name`` (a file or a folder).
+
+    The glob form lets the file source take a single-file table as well as a
+    folder that keeps receiving files.
+    """
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(f"{input_path(data_dir, name)}*")

@@ -151,3 +151,17 @@ def test_sliding_and_session_streams_equal_batch_plans(spark, small_dir, pings):
     W.run_to_table(spark, W.session_trips_stream(stream()), f"{root}/sessions", f"{root}/ck2", mode="complete")
     assert_same(spark.read.parquet(f"{root}/sliding"), spark_pdf(W.sliding_speed(silver)), "sliding")
     assert_same(spark.read.parquet(f"{root}/sessions"), spark_pdf(W.session_trips(silver)), "sessions")
+
+
+def test_stream_jobs_over_input_tables(spark, small_dir):
+    from fleetlake.plans import duckdb_sql as SQL
+    from fleetlake.plans import stream_jobs as J
+    from tests.compare import duck
+    assert_same(J.refine_pings_to_silver(spark, small_dir), duck(small_dir, SQL.REFINE_PINGS_TO_SILVER_SQL), "silver")
+    files = spark.read.parquet(f"{small_dir}/landing_files.parquet")
+    cols = ["event_id", "truck_id", "event_ts", "lat", "lon", "speed_kmh", "source_file", "landed_at"]
+    assert _rows(J.ingest_landing_files(spark, small_dir).select(*cols)) == _rows(landing_records(files).select(*cols))
+    assert J.silver_batch_metrics(spark, small_dir).count() == J.quarantine_invalid_pings(spark, small_dir) \
+        .select("batch_no").union(refine(spark.read.parquet(f"{small_dir}/gps_pings.parquet"),
+                                         spark.read.parquet(f"{small_dir}/truck_details.parquet")).silver
+                                  .select("batch_no")).distinct().count()
