@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import utc_date
+
 from fleetlake.schemas import GOLD_KEYS
 
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.gold import summarize_truck_days
 from fleetlake.plans.silver import refine
-from fleetlake.schemas import DELIVERED, RAW_FILE
 from fleetlake.session import new_work_dir
 from fleetlake.sources.landing import landing_records
 from fleetlake.streaming import ingest as I
