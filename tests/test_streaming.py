@@ -164,3 +164,23 @@ def test_stream_jobs_over_input_tables(spark, small_dir):
         .select("batch_no").union(refine(spark.read.parquet(f"{small_dir}/gps_pings.parquet"),
                                          spark.read.parquet(f"{small_dir}/truck_details.parquet")).silver
                                   .select("batch_no")).distinct().count()
+
+
+def test_silver_widens_with_vehicle_type(spark, small_dir, pings):
+    from fleetlake.operators.dimension import apply_loads
+    dim = spark.read.parquet(f"{small_dir}/truck_details.parquet")
+    loaded = apply_loads(dim, spark.read.parquet(f"{small_dir}/truck_loads.parquet")).checkpoint()
+    root = new_work_dir(spark, "t-widen")
+    paths = RF.RefinePaths.under(f"{root}/out")
+    landing = f"{root}/landing"
+    _deliver(pings, landing, True)
+    RF.refine_stream(spark, RF.delivered_stream(spark, landing), lambda: dim, paths)
+    _deliver(pings, landing, False)
+    RF.refine_stream(spark, RF.delivered_stream(spark, landing), lambda: loaded, paths, vehicle_type=True)
+    wide = RF.committed_silver(spark, paths, vehicle_type=True)
+    assert wide.columns[-1] == "vehicle_type"
+    early = F.col("landed_at") < F.lit(CUT).cast("timestamp")
+    assert wide.filter(early & F.col("vehicle_type").isNotNull()).count() == 0
+    assert wide.count() == refine(pings, dim).silver.count()
+    narrow_cols = [c for c in wide.columns if c != "vehicle_type"]
+    assert RF.committed_silver(spark, paths).columns == narrow_cols
