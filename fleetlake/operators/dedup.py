@@ -65,38 +65,34 @@ def order_sql(cols: Sequence[str], nulls: str = "LAST") -> str:
 
 def mark_batch_survivors(valid: DataFrame, history_ids: DataFrame | None = None,
                          key: str = "event_id", batch: str = "batch_no") -> DataFrame:
-    """Label valid rows for the per-batch refinement in one shuffle by ``key``.
+    """Label valid rows for the per-batch refinement in one scan and one shuffle.
 
-    Adds, for rows with a non-NULL key:
-      _copies      rows with this key in the same batch
+    Adds:
+      _copies      rows with this key in the same batch (1 for a NULL key)
       _batch_kept  the row survives its batch's deduplication
       _inserted    the row is its batch's survivor in the key's earliest batch,
                    and the key is absent from ``history_ids``
-    NULL-key rows are partitioned by batch instead: one survivor per batch, always
-    inserted, never a copy. The returned frame holds every valid row.
+    NULL keys collapse to one survivor per batch and are always inserted.
 
-    One explicit hash exchange on the key feeds all three windows: the
-    per-batch windows are clustered on (key, batch), which that partitioning
-    already satisfies, so no further shuffle is planned.
+    Rows are hash-partitioned once on ``(key, batch if key is NULL else -1)``:
+    a real key keeps all its batches together, while NULL keys are spread one
+    group per batch instead of forming a single huge partition. The history
+    join and all three windows use that same partitioning.
     """
     cols = valid.columns
     order = order_sql(SURVIVOR_ORDER)
-    named = valid.where(f"{key} IS NOT NULL").repartition(key)
+    group_key = (f"named_struct('k', {key}, 'b', CASE WHEN {key} IS NULL THEN {batch} ELSE -1L END)")
+    rows = valid.selectExpr("*", f"{group_key} AS _grp").repartition("_grp")
     if history_ids is not None:
-        seen = history_ids.where(f"{key} IS NOT NULL").selectExpr(key).distinct() \
-            .selectExpr(key, "true AS _seen")
-        named = named.join(seen, key, "left")
+        seen = (history_ids.where(f"{key} IS NOT NULL").selectExpr(f"named_struct('k', {key}, 'b', -1L) AS _grp")
+                .distinct().selectExpr("_grp", "true AS _seen"))
+        rows = rows.join(seen, "_grp", "left")
     else:
-        named = named.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _seen")
-    per_batch = f"PARTITION BY {key}, {batch}"
-    named = named.selectExpr(
+        rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _seen")
+    per_batch = f"PARTITION BY _grp, {batch}"
+    return rows.selectExpr(
         *cols, f"row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
-        f"count(1) OVER ({per_batch}) AS _copies",
-        f"min({batch}) OVER (PARTITION BY {key}) AS _first_batch", "_seen",
+        f"CASE WHEN {key} IS NULL THEN 1L ELSE count(1) OVER ({per_batch}) END AS _copies",
+        f"min({batch}) OVER (PARTITION BY _grp) AS _first_batch", "_seen",
     ).selectExpr(*cols, "_copies", "_batch_kept",
                  f"_batch_kept AND {batch} = _first_batch AND _seen IS NULL AS _inserted")
-    anon = valid.where(f"{key} IS NULL").selectExpr(
-        *cols, "CAST(1 AS BIGINT) AS _copies",
-        f"row_number() OVER (PARTITION BY {batch} ORDER BY {order}) = 1 AS _batch_kept",
-    ).selectExpr("*", "_batch_kept AS _inserted")
-    return named.unionByName(anon)

@@ -24,10 +24,12 @@ def test_no_python_udf(spark, small_dir, name):
         assert marker not in plan, name
 
 
-def test_silver_dedup_shuffles_once_on_event_id(spark, small_dir):
+def test_silver_dedup_scans_and_shuffles_once(spark, small_dir):
     plan = _plan(Q.refined_silver(spark, small_dir))
-    on_id = [line for line in plan.splitlines() if "Exchange hashpartitioning(event_id" in line]
-    assert len(on_id) == 1
+    on_key = [line for line in plan.splitlines() if "Exchange hashpartitioning(_grp" in line]
+    assert len(on_key) == 1
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "gps_pings" in line]
+    assert len(scans) == 1
 
 
 def test_scan_reads_only_needed_columns(spark, small_dir):
