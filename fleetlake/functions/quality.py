@@ -31,22 +31,10 @@ def coordinates_valid(lat="lat", lon="lon") -> Column:
     return latitude_valid(lat) & longitude_valid(lon)
 
 
-# Ordered rejection rules: the first failing rule names the reason.
-COORDINATE_RULES = [
-    (INVALID_LATITUDE, latitude_valid),
-    (INVALID_LONGITUDE, longitude_valid),
-]
-
-
 def rejection_reason(lat="lat", lon="lon") -> Column:
-    """Name of the first failing rule, NULL for a valid row."""
-    cols = {"lat": lat, "lon": lon}
-    expr = None
-    for reason, rule in COORDINATE_RULES:
-        arg = cols["lat"] if rule is latitude_valid else cols["lon"]
-        cond = ~rule(arg)
-        expr = F.when(cond, F.lit(reason)) if expr is None else expr.when(cond, F.lit(reason))
-    return expr
+    """Name of the first failing rule (latitude before longitude), NULL when valid."""
+    return (F.when(~latitude_valid(lat), F.lit(INVALID_LATITUDE))
+            .when(~longitude_valid(lon), F.lit(INVALID_LONGITUDE)))
 
 
 # SQL text of the same rules, for projections built in one call.

@@ -1,7 +1,6 @@
 """Explicit schemas of every table the pipeline reads or writes."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DoubleType,
     LongType,
@@ -84,4 +83,3 @@ TRUCK_DAY = StructType([
     _s("distance_km", DoubleType()), _s("active_hours", DoubleType()),
 ])
 
-BOOLEAN = BooleanType()
