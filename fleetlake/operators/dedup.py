@@ -63,36 +63,42 @@ def order_sql(cols: Sequence[str], nulls: str = "LAST") -> str:
     return ", ".join(f"{c} ASC NULLS {nulls}" for c in cols)
 
 
-def mark_batch_survivors(valid: DataFrame, history_ids: DataFrame | None = None,
-                         key: str = "event_id", batch: str = "batch_no") -> DataFrame:
-    """Label valid rows for the per-batch refinement in one scan and one shuffle.
+def mark_batch_survivors(rows: DataFrame, history_ids: DataFrame | None = None,
+                         key: str = "event_id", batch: str = "batch_no",
+                         valid: str | None = None) -> DataFrame:
+    """Label rows for the per-batch refinement in one scan and one shuffle.
 
     Adds:
       _copies      rows with this key in the same batch (1 for a NULL key)
       _batch_kept  the row survives its batch's deduplication
       _inserted    the row is its batch's survivor in the key's earliest batch,
                    and the key is absent from ``history_ids``
-    NULL keys collapse to one survivor per batch and are always inserted.
+    NULL keys collapse to one survivor per batch and are always inserted. With
+    ``valid`` (a boolean column), rows where it is false are carried along in
+    groups of their own and are never kept, so one pass serves every count.
 
     Rows are hash-partitioned once on ``(key, batch if key is NULL else -1)``:
     a real key keeps all its batches together, while NULL keys are spread one
     group per batch instead of forming a single huge partition. The history
     join and all three windows use that same partitioning.
     """
-    cols = valid.columns
+    cols = rows.columns
     order = order_sql(SURVIVOR_ORDER)
-    group_key = (f"named_struct('k', {key}, 'b', CASE WHEN {key} IS NULL THEN {batch} ELSE -1L END)")
-    rows = valid.selectExpr("*", f"{group_key} AS _grp").repartition("_grp")
+    ok = valid or "true"
+    group_key = (f"named_struct('k', {key}, 'b', CASE WHEN {key} IS NULL OR NOT {ok} THEN {batch} "
+                 f"ELSE -1L END, 'v', {ok})")
+    rows = rows.selectExpr("*", f"{group_key} AS _grp").repartition("_grp")
     if history_ids is not None:
-        seen = (history_ids.where(f"{key} IS NOT NULL").selectExpr(f"named_struct('k', {key}, 'b', -1L) AS _grp")
+        seen = (history_ids.where(f"{key} IS NOT NULL")
+                .selectExpr(f"named_struct('k', {key}, 'b', -1L, 'v', true) AS _grp")
                 .distinct().selectExpr("_grp", "true AS _seen"))
         rows = rows.join(seen, "_grp", "left")
     else:
         rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _seen")
     per_batch = f"PARTITION BY _grp, {batch}"
     return rows.selectExpr(
-        *cols, f"row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
-        f"CASE WHEN {key} IS NULL THEN 1L ELSE count(1) OVER ({per_batch}) END AS _copies",
+        *cols, f"{ok} AND row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
+        f"CASE WHEN {key} IS NULL OR NOT {ok} THEN 1L ELSE count(1) OVER ({per_batch}) END AS _copies",
         f"min({batch}) OVER (PARTITION BY _grp) AS _first_batch", "_seen",
     ).selectExpr(*cols, "_copies", "_batch_kept",
                  f"_batch_kept AND {batch} = _first_batch AND _seen IS NULL AS _inserted")

@@ -40,7 +40,7 @@ class Refined:
 
     @cached_property
     def _labelled(self) -> DataFrame:
-        return labelled_valid(self._recs, self._args[2])
+        return labelled_rows(self._recs, self._args[2])
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -52,7 +52,7 @@ class Refined:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return batch_metrics(self._recs, self._labelled, self._args[3])
+        return batch_metrics(self._labelled, self._args[3])
 
 
 def with_batch(records: DataFrame) -> DataFrame:
@@ -71,35 +71,39 @@ def quarantine_rows(records: DataFrame, clock: str = "current_timestamp()") -> D
 
 
 def labelled_valid(records: DataFrame, history_ids: DataFrame | None = None) -> DataFrame:
+    """Valid rows with the deduplication labels."""
     return mark_batch_survivors(records.where(VALID_SQL), history_ids)
 
 
+def labelled_rows(records: DataFrame, history_ids: DataFrame | None = None) -> DataFrame:
+    """Every row with ``_valid`` and the deduplication labels (one scan, one shuffle)."""
+    return mark_batch_survivors(records.selectExpr("*", f"{VALID_SQL} AS _valid"), history_ids,
+                                valid="_valid")
+
+
 def silver_rows(labelled: DataFrame, dim: DataFrame, vehicle_type: bool = False) -> DataFrame:
     attrs = DIMENSION_ATTRS + (["vehicle_type"] if vehicle_type else [])
     kept = labelled.where("_inserted").select(*RECORD_COLS)
     return enrich(kept, dim, "truck_id", attrs).select(*RECORD_COLS, *attrs)
 
 
-def batch_metrics(records: DataFrame, labelled: DataFrame, clock: str = "current_timestamp()") -> DataFrame:
-    """One row per non-empty batch with its quality counts.
+def batch_metrics(labelled: DataFrame, clock: str = "current_timestamp()") -> DataFrame:
+    """One row per non-empty batch with its quality counts, from :func:`labelled_rows`.
 
     invalid + duplicates_removed + already_seen + inserted = processed.
     """
-    per_batch = records.groupBy("batch_no").agg(
+    counts = labelled.groupBy("batch_no").agg(
         F.expr("count(DISTINCT source_file)").alias("files"),
         F.expr("count(1)").alias("processed_count"),
-        F.expr(f"count_if(NOT {VALID_SQL})").alias("invalid_coordinate_count"))
-    valid = labelled.groupBy("batch_no").agg(
-        F.expr("count(1)").alias("_valid"),
-        F.expr("count_if(event_id IS NOT NULL AND _copies > 1)").alias("_dup"),
+        F.expr("count_if(NOT _valid)").alias("invalid_coordinate_count"),
+        F.expr("count_if(_valid AND event_id IS NOT NULL AND _copies > 1)").alias("duplicate_count"),
+        F.expr("count_if(_valid)").alias("_n_valid"),
         F.expr("count_if(_batch_kept)").alias("_kept"),
-        F.expr("count_if(_inserted)").alias("_ins"))
-    return per_batch.join(valid, "batch_no", "left").selectExpr(
-        "batch_no AS batch_id", "files", "processed_count", "invalid_coordinate_count",
-        "coalesce(_dup, 0L) AS duplicate_count",
-        "coalesce(_valid, 0L) - coalesce(_kept, 0L) AS duplicates_removed_count",
-        "coalesce(_kept, 0L) - coalesce(_ins, 0L) AS already_seen_count",
-        "coalesce(_ins, 0L) AS silver_inserted_count", f"{clock} AS processed_ts")
+        F.expr("count_if(_inserted)").alias("silver_inserted_count"))
+    return counts.selectExpr(
+        "batch_no AS batch_id", "files", "processed_count", "invalid_coordinate_count", "duplicate_count",
+        "_n_valid - _kept AS duplicates_removed_count", "_kept - silver_inserted_count AS already_seen_count",
+        "silver_inserted_count", f"{clock} AS processed_ts")
 
 
 def refine(records: DataFrame, dim: DataFrame, history_ids: DataFrame | None = None,
