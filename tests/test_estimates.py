@@ -91,3 +91,17 @@ def test_daily_distance_quantiles(spark, mid_dir):
         vals = values[r["region"]]
         assert r["n"] == len(vals)
         assert _rank_ok(vals, 0.5, r["p50"]) and _rank_ok(vals, 0.9, r["p90"])
+
+
+def test_arrival_delay_quantiles(spark, mid_dir):
+    pings = spark.read.parquet(f"{mid_dir}/gps_pings.parquet")
+    delays = {}
+    for landed, ts in (Q.parse_ping_times(spark, mid_dir).join(
+            pings.select("source_file", "landed_at").distinct(), "source_file")
+            .filter("event_ts IS NOT NULL").select("landed_at", "event_ts").collect()):
+        delays.setdefault(landed.date(), []).append((landed - ts).total_seconds())
+    for r in Q.approx_arrival_delay_quantiles(spark, mid_dir).collect():
+        vals = delays[r["landed_date"]]
+        assert r["n"] == len(vals)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            assert _rank_ok(vals, q, r[col]), (r["landed_date"], col)
