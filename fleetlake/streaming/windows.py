@@ -39,7 +39,10 @@ def hourly_counts_by_batch(silver: DataFrame, delay_seconds: int = 7200) -> Data
 
     Before batch b the watermark is the latest event time of all earlier
     batches minus ``delay_seconds``; a row whose hour window ends at or before
-    it is dropped.
+    it is dropped. The running maximum is taken over a one-row-per-landing-hour
+    summary (its size follows the time span, not the data volume), which is the
+    only input of the unpartitioned window; the rows themselves are joined to
+    it by batch and aggregated in parallel.
     """
     ev = _events(silver)
     per_batch = ev.groupBy("batch_no").agg(F.max("event_ts").alias("_bmax"))
