@@ -9,6 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.llm.decontaminate import contamination
+from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.quality_rules import fails, rule_ledger
 from fleetlake.llm.simhash import simhash_groups
 from fleetlake.sources.tables import read_input
 
@@ -17,3 +20,24 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and the smallest id among its near-duplicates."""
     groups = simhash_groups(read_input(spark, data_dir, "documents"), shingle_words=3, max_bits=3)
     return groups.selectExpr("doc_id", "lower(lpad(hex(fp), 16, '0')) AS fingerprint", "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in training sequences of 2,048 tokens."""
+    return pack_documents(read_input(spark, data_dir, "documents"))
+
+
+def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's rule measurements and whether the current policies keep it."""
+    ledger = rule_ledger(read_input(spark, data_dir, "documents"))
+    return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         fails("basic-1").alias("base_failed"), (~fails("prose-1")).alias("kept"), "failures")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document is covered by word windows of the benchmark's items."""
+    found = contamination(read_input(spark, data_dir, "documents"), read_input(spark, data_dir, "benchmark"))
+    return found.selectExpr(
+        "doc_id", "n_words", "n_hit", "CAST(size(item_ids) AS BIGINT) AS n_items",
+        "sha2(array_join(array_sort(transform(item_ids, i -> CAST(i AS STRING))), ','), 256) AS items_sha256",
+        "contaminated")
