@@ -11,8 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm.decontaminate import contamination
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
 from fleetlake.llm.quality_rules import fails, rule_ledger
 from fleetlake.llm.simhash import simhash_groups
+from fleetlake.llm.toxicity import toxicity_model, toxicity_score
 from fleetlake.sources.tables import read_input
 
 
@@ -41,3 +43,29 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", "CAST(size(item_ids) AS BIGINT) AS n_items",
         "sha2(array_join(array_sort(transform(item_ids, i -> CAST(i AS STRING))), ','), 256) AS items_sha256",
         "contaminated")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that never sees the labels of a third of the ids."""
+    docs = read_input(spark, data_dir, "documents")
+    held_out = "crc32(CAST(doc_id AS STRING)) % 3 = 1"
+    labels = read_input(spark, data_dir, "labels").where(f"NOT {held_out}")
+    model = toxicity_model(docs, labels.selectExpr("doc_id", "toxic AS label"))
+    return (docs.select("doc_id", toxicity_score(model).alias("score"))
+            .selectExpr("doc_id", f"coalesce({held_out}, false) AS held_out", "score",
+                        "CAST(score >= 0.7 AS INT) AS predicted"))
+
+
+def graded_labels(labels: DataFrame) -> DataFrame:
+    """Grades from 0/1 labels: 0 poor, 1 well written but toxic, 2 well written and clean."""
+    return labels.selectExpr("doc_id", "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 THEN 2 - coalesce(toxic, 0)"
+                                       " END AS label")
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected quality grade and whether the selection keeps it."""
+    docs = read_input(spark, data_dir, "documents")
+    model = quality_model(docs, graded_labels(read_input(spark, data_dir, "labels")), grades=3)
+    return (docs.select("doc_id", grade_tails(model).alias("tails"))
+            .selectExpr("doc_id", "tails[0] + tails[1] AS expected_grade", "tails[0] AS p_acceptable",
+                        "tails[1] AS p_clean", f"tails[0] >= {LEAST_PROBABILITY} AS kept"))
