@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm.decontaminate import contamination
 from fleetlake.llm.packing import pack_documents
+from fleetlake.llm.passages import repeated_passages
 from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
 from fleetlake.llm.quality_rules import fails, rule_ledger
 from fleetlake.llm.simhash import simhash_groups
@@ -69,3 +70,8 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     return (docs.select("doc_id", grade_tails(model).alias("tails"))
             .selectExpr("doc_id", "tails[0] + tails[1] AS expected_grade", "tails[0] AS p_acceptable",
                         "tails[1] AS p_clean", f"tails[0] >= {LEAST_PROBABILITY} AS kept"))
+
+
+def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that repeat text of an earlier document."""
+    return repeated_passages(read_input(spark, data_dir, "documents"))
