@@ -113,7 +113,7 @@ def candidate_regions(docs: DataFrame) -> DataFrame:
     """Where a document shares signatures with the first document that has them.
 
     Rows ``(doc_id, from_word, to_word, source_id, source_from, source_to)``, one per
-    alignment of the two. A signature that very many documents have costs one link for
+    stretch of the source that they align with. A signature that very many documents have costs one link for
     each of them; sorting finds its first occurrence without holding the group in memory.
     """
     windows = docs.select("doc_id", "bytes").mapInPandas(_windows, "code long, doc_id long, spot long")
@@ -129,7 +129,10 @@ def candidate_regions(docs: DataFrame) -> DataFrame:
             .agg(F.min("first").alias("from_word"), (F.max("last") + LEAST_WORDS).alias("to_word"))
             .selectExpr("doc_id", "from_word", "to_word", "source_id",
                         f"greatest(0, floor((from_word - shift) / {CLIP}) * {CLIP}) AS source_from",
-                        f"ceil((to_word - shift) / {CLIP}) * {CLIP} AS source_to"))
+                        f"ceil((to_word - shift) / {CLIP}) * {CLIP} AS source_to")
+            # Text that repeats one word has an alignment at every place, all with the same source.
+            .groupBy("doc_id", "source_id", "source_from", "source_to")
+            .agg(F.min("from_word").alias("from_word"), F.max("to_word").alias("to_word")))
 
 
 def _clips(docs: DataFrame, places: DataFrame) -> DataFrame:

@@ -14,8 +14,10 @@ from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.passages import repeated_passages
 from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
 from fleetlake.llm.quality_rules import fails, rule_ledger
+from fleetlake.llm.shards import balanced_shards
 from fleetlake.llm.simhash import simhash_groups
 from fleetlake.llm.toxicity import toxicity_model, toxicity_score
+from fleetlake.llm.url_trust import UrlRule, judge_urls
 from fleetlake.sources.tables import read_input
 
 
@@ -75,3 +77,19 @@ def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages of 50 words or more that repeat text of an earlier document."""
     return repeated_passages(read_input(spark, data_dir, "documents"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of near equal size."""
+    placed = balanced_shards(read_input(spark, data_dir, "documents"), shards=8)
+    return placed.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot",
+                             "CAST(NULL AS INT) AS grown_shard")
+
+
+URL_RULES = [UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"), UrlRule("block", "example.org", "/en/1"),
+             UrlRule("allow", "com", "/fr/"), UrlRule("block", "com", "/de/")]
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be used, by the url rules or by the trust its host has earned."""
+    return judge_urls(read_input(spark, data_dir, "pages"), URL_RULES)
