@@ -8,8 +8,10 @@ Each takes a session and the folder that holds ``documents``, ``pages``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.llm.decontaminate import contamination
+from fleetlake.llm.licenses import license_scan
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.passages import repeated_passages
 from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
@@ -93,3 +95,9 @@ URL_RULES = [UrlRule("allow", "org"), UrlRule("block", "example.org", "/es/"), U
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page may be used, by the url rules or by the trust its host has earned."""
     return judge_urls(read_input(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document."""
+    found = license_scan(read_input(spark, data_dir, "documents"))
+    return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
