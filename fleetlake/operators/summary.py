@@ -8,23 +8,22 @@ from pyspark.sql import functions as F
 from fleetlake.schemas import GOLD_KEYS
 
 
-def exact_mean_2dp(c: str) -> Column:
-    """Mean of a two-decimal measure, rounded half-up to 2 decimals, exactly.
+def mean_2dp_sql(c: str) -> str:
+    """Mean of the values as delivered, rounded half-up once, to 2 decimals.
 
-    Speeds carry at most two decimals, so summing them as decimals is exact and
-    the rounding does not depend on the order of a floating-point sum.
+    Ten decimals are summed exactly, so the result doesn't depend on the order of the
+    rows. Where a value or the sum is too large for that, the mean is taken in doubles.
     """
-    total = F.sum(F.col(c).cast("decimal(20,2)"))
-    return F.round(F.try_divide(total, F.count(c)), 2).cast("double")
+    value = f"try_cast({c} AS DECIMAL(28,10))"
+    exact = f"round(try_divide(try_sum({value}), count({c})), 2)"
+    return (f"coalesce(CAST(IF(count({value}) = count({c}), {exact}, NULL) AS DOUBLE),"
+            f" round(avg({c}), 2))")
 
 
 def round2(c: Column) -> Column:
     return F.round(c, 2)
 
 
-MEAN_2DP_SQL = ("CAST(round(try_divide(sum(CAST({c} AS DECIMAL(20,2))), count({c})), 2) AS DOUBLE)")
-
-
 def truck_day_summary(segments: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """One row per truck, UTC day and dimension attributes (NULLs form groups).
 
@@ -36,7 +35,7 @@ def truck_day_summary(segments: DataFrame, keys: list[str] | None = None) -> Dat
     df = segments.selectExpr("*", "to_date(event_ts) AS event_date")
     return df.groupBy(*keys).agg(
         F.expr("count(1)").alias("total_events"),
-        F.expr(MEAN_2DP_SQL.format(c="speed_kmh")).alias("avg_speed_kmh"),
+        F.expr(mean_2dp_sql("speed_kmh")).alias("avg_speed_kmh"),
         F.expr("round(max(speed_kmh), 2)").alias("max_speed_kmh"),
         F.expr("round(min(speed_kmh), 2)").alias("min_speed_kmh"),
         F.expr("round(sum(segment_km), 2)").alias("distance_km"),

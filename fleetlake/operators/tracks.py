@@ -66,7 +66,11 @@ def with_previous_point(df: DataFrame, entity: str = "truck_id", ts: str = "even
     order = track_order(cols)
     b = _bucketed(df, entity, ts, bucket_seconds)
     carry_struct = "named_struct(" + ", ".join(f"'{c}', {c}" for c in carry) + ")"
-    last = "max(named_struct(" + ", ".join(f"'{c}', {c}" for c in order) + f", '_carry', {carry_struct}))"
+    # The summary reads every column that the rows have, or pruning would give it another
+    # exchange than the window and the whole input would be computed twice.
+    rest = "".join(f", '{c}', {c}" for c in cols if c not in order)
+    last = ("max(named_struct(" + ", ".join(f"'{c}', {c}" for c in order)
+            + f", '_carry', {carry_struct}{rest}))")
     buckets = b.groupBy(*BUCKET_KEYS).agg(F.expr(last).alias("_last")) \
         .selectExpr(*BUCKET_KEYS, f"lag(_last._carry) OVER ({ACROSS}) AS _prev")
     within = f"{WITHIN} ORDER BY {_order_sql(order)}"

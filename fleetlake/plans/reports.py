@@ -165,8 +165,12 @@ def approx_distinct_event_ids_per_day(pings: DataFrame, lg_k: int = 16) -> DataF
 
 
 def sample_pings_for_audit(pings: DataFrame, fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Independent Bernoulli draw per row (copies drawn independently)."""
-    return pings.sample(withReplacement=False, fraction=fraction, seed=seed).select(*PING_COLS)
+    """Independent draw per row (copies drawn independently), by the row's place in its file.
+
+    The draw is the same however files are split over tasks. ``pings`` is read from files.
+    """
+    place = F.xxhash64(F.lit(seed), F.element_at(F.split("_metadata.file_path", "/"), -1), "_metadata.row_index")
+    return pings.where(F.pmod(place, F.lit(1_000_000)) < int(fraction * 1_000_000)).select(*PING_COLS)
 
 
 # ---------------------------------------------------------------- clean events

@@ -36,16 +36,21 @@ def create_dimension_if_absent(spark: SparkSession, path: str, seed: DataFrame |
     if table_exists(spark, path):
         return False
     rows = seed if seed is not None else spark.createDataFrame([], TRUCK_DIMENSION)
-    cols = [c for c in rows.columns if c in DIM_COLS]
-    rows = require_not_null(rows.select(*cols))
+    rows = require_not_null(rows)
     require_unique(rows)
     rows.write.mode("errorifexists").parquet(path)
     return True
 
 
 def read_dimension(spark: SparkSession, path: str) -> DataFrame:
+    """Every column of the stored table; those of loads first, under their usual names.
+
+    Names are compared without letter case, so ``Vehicle_Type`` is ``vehicle_type``.
+    """
     df = spark.read.option("mergeSchema", "true").parquet(path)
-    return df.select(*[c for c in DIM_COLS if c in df.columns])
+    own = {c.lower(): c for c in df.columns}
+    known = [F.col(own[c]).alias(c) for c in DIM_COLS if c in own]
+    return df.select(*known, *[c for c in df.columns if c.lower() not in DIM_COLS])
 
 
 def add_column_if_missing(spark: SparkSession, path: str, name: str, dtype: str = "string") -> bool:

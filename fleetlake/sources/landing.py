@@ -19,6 +19,7 @@ from fleetlake.schemas import PING_FIELDS
 NUMERIC_KINDS = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DECIMAL", "DOUBLE", "FLOAT")
 UNPARSEABLE = "UNPARSEABLE"
 EMPTY = "EMPTY"
+BLANKS = " \t\r\n"
 
 
 def _any(conds: list[Column]) -> Column:
@@ -29,33 +30,33 @@ def _any(conds: list[Column]) -> Column:
 
 
 def with_parsed_payload(files: DataFrame, payload: str = "payload") -> DataFrame:
-    """Add ``_objects`` (array of VARIANT objects) and ``_parsed`` (bool).
+    """Add ``_objects`` (array of VARIANT objects), ``_parsed`` and ``payload_chars``.
 
-    An array payload must parse as a whole; a JSON Lines payload must have every
-    non-blank line parse as an object. A payload that parses but holds no
-    objects (``[]``) is parsed with zero objects.
+    An array payload must be one complete array, with nothing but white space around
+    it; a JSON Lines payload must have every non-blank line parse as an object. A
+    payload that parses but holds no objects (``[]``) is parsed with zero objects.
+    Elements are parsed one by one, so the size limit of a VARIANT value applies to a
+    single object and not to the file. Files that were parsed before pass unchanged.
     """
-    p = F.trim(F.col(payload))
-    is_array = p.startswith("[") & p.endswith("]")
-    arr = F.when(is_array, F.try_parse_json(F.col(payload)))
-    arr_ok = arr.isNotNull() & F.schema_of_variant(arr).startswith("ARRAY")
-    elems = F.try_variant_get(arr, "$", "array<variant>")
-    arr_objects = F.filter(elems, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-
-    lines = F.filter(F.split(F.col(payload), "\n"), lambda line: F.trim(line) != "")
-    line_vals = F.transform(lines, lambda line: F.struct(
-        F.try_parse_json(line).alias("v"),
-        (F.trim(line).startswith("{") & F.trim(line).endswith("}")).alias("braced")))
-    lines_ok = F.forall(line_vals, lambda s: s["v"].isNotNull() & s["braced"]
-                        & F.coalesce(F.schema_of_variant(s["v"]).startswith("OBJECT"), F.lit(False)))
-    line_objects = F.transform(line_vals, lambda s: s["v"])
-
-    not_array = ~p.startswith("[")
-    parsed = F.when(is_array, arr_ok).otherwise(not_array & lines_ok)
-    objects = F.when(is_array & arr_ok, arr_objects) \
-        .when(not_array & lines_ok, line_objects)
-    return files.withColumn("_parsed", F.coalesce(parsed, F.lit(False))) \
-        .withColumn("_objects", F.coalesce(objects, F.array().cast("array<variant>")))
+    if "_objects" in files.columns:
+        return files
+    p = F.btrim(F.col(payload), F.lit(BLANKS))
+    is_array = p.startswith("[")
+    # As a field of an object, an array must be followed by the end of the object.
+    elements = F.from_json(F.concat(F.lit('{"a":'), p, F.lit("}")), "a array<variant>")["a"]
+    lines = F.filter(F.transform(F.split(p, "\n"), lambda line: F.btrim(line, F.lit(BLANKS))),
+                     lambda line: line != "")
+    values = F.when(is_array, elements).otherwise(F.transform(lines, lambda line: F.try_parse_json(line)))
+
+    def is_object(value: Column) -> Column:
+        return F.coalesce(F.schema_of_variant(value).startswith("OBJECT"), F.lit(False))
+
+    parsed = files.withColumn("_values", values).withColumn(
+        "_parsed", F.coalesce(F.col("_values").isNotNull() & (is_array | F.forall("_values", is_object)),
+                              F.lit(False)))
+    objects = F.when(F.col("_parsed"), F.filter("_values", is_object))
+    return (parsed.withColumn("_objects", F.coalesce(objects, F.array().cast("array<variant>")))
+            .withColumn("payload_chars", F.length(payload).cast("long")).drop("_values"))
 
 
 def record_fields(obj: Column, schema: StructType = PING_FIELDS) -> list[Column]:
@@ -104,7 +105,7 @@ def file_outcomes(files: DataFrame) -> DataFrame:
     return parsed.select(
         "source_file", "landed_at", n.alias("records"), (~F.col("_parsed")).alias("corrupt"),
         F.when(~F.col("_parsed"), F.lit(UNPARSEABLE)).when(n == 0, F.lit(EMPTY)).alias("reason"),
-        F.length("payload").cast("long").alias("payload_chars"))
+        "payload_chars")
 
 
 def corrupt_files(files: DataFrame) -> DataFrame:
@@ -120,9 +121,9 @@ def object_texts(files: DataFrame) -> DataFrame:
     (``1.0`` stays fractional), which schema inference needs.
     """
     parsed = with_parsed_payload(files).filter("_parsed")
-    p = F.trim(F.col("payload"))
-    elems = F.when(p.startswith("["), F.from_json(F.col("payload"), "array<string>")) \
-        .otherwise(F.filter(F.split(F.col("payload"), "\n"), lambda line: F.trim(line) != ""))
+    p = F.btrim(F.col("payload"), F.lit(BLANKS))
+    elems = F.when(p.startswith("["), F.from_json(p, "array<string>")) \
+        .otherwise(F.filter(F.split(p, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != ""))
     return parsed.select("source_file", F.explode(elems).alias("_text")) \
         .filter(F.coalesce(F.schema_of_variant(F.try_parse_json("_text")).startswith("OBJECT"),
                            F.lit(False)))

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType, TimestampType
 
 from fleetlake.schemas import CORRUPT_FILE, PING_FIELDS, RAW_FILE, RAW_RECORD
-from fleetlake.sources.landing import file_outcomes, landing_records
+from fleetlake.sources.landing import file_outcomes, landing_records, with_parsed_payload
+from fleetlake.sources.tables import table_exists
 from fleetlake.streaming.sinks import overwrite_partitions, read_parquet_table, read_text_file, write_text_file
 
 BATCH_COL = "ingest_batch"
@@ -64,12 +65,25 @@ def pin_record_schema(spark: SparkSession, path: str, default: StructType = PING
 
 
 def ingest_landing(spark: SparkSession, files: DataFrame, paths: IngestPaths) -> None:
-    """Drain the landing stream into the raw record table, then stop."""
+    """Drain the landing stream into the raw record table, then stop.
+
+    A new checkpoint over existing outputs is refused: it would take every file again.
+    """
+    if table_exists(spark, paths.raw) and not table_exists(spark, f"{paths.checkpoint}/offsets"):
+        raise RuntimeError(f"refusing to start a new checkpoint at {paths.checkpoint}: {paths.raw} exists")
     schema = pin_record_schema(spark, paths.schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        outcomes = file_outcomes(batch).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
-        records = landing_records(batch, schema=schema).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        # Parsed once for all three outputs; a lost part is parsed again.
+        parsed = with_parsed_payload(batch).drop("payload").persist()
+        try:
+            write_outputs(parsed, batch_id)
+        finally:
+            parsed.unpersist()
+
+    def write_outputs(parsed: DataFrame, batch_id: int) -> None:
+        outcomes = file_outcomes(parsed).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+        records = landing_records(parsed, schema=schema).withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
         overwrite_partitions(records, paths.raw, BATCH_COL, cluster=False)
         overwrite_partitions(outcomes.filter(F.col("reason").isNotNull())
                              .select("source_file", "landed_at", "reason", "payload_chars",

@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 
+from fleetlake.session import configure
 from fleetlake.sources.landing import corrupt_files, infer_record_schema, landing_records
 
 TEXT = ("truck_id", "event_ts", "event_id")
@@ -120,3 +121,32 @@ def test_odd_payload_shapes(spark):
                     ("f", "7", None, None, None)]
     bad = {r["source_file"]: r["reason"] for r in corrupt_files(files).collect()}
     assert bad == {"c": "UNPARSEABLE", "d": "EMPTY", "e": "UNPARSEABLE"}
+
+
+# Made-up payloads: each holds the same two readings in another form.
+@pytest.mark.parametrize("payload", [
+    '\n[{"event_id": "a", "lat": 1.5}, {"event_id": "b"}]\n',
+    '\t[{"event_id": "a", "lat": 1.5},\r\n {"event_id": "b"}] ',
+    '{"event_id": "a", "lat": 1.5}\r\n{"event_id": "b"}\r\n',
+    '[{"event_id": "x", "event_id": "a", "lat": 1.5}, {"event_id": "b"}]',
+])
+def test_records_whatever_surrounds_or_repeats(spark, payload):
+    configure(spark)
+    files = spark.createDataFrame([("f", None, payload)], "source_file string, landed_at timestamp, payload string")
+    rows = sorted((r.event_id, r.lat) for r in landing_records(files).collect())
+    assert rows == [("a", 1.5), ("b", None)]
+
+
+@pytest.mark.parametrize("payload", ['[{"event_id": "a"}] [{"event_id": "b"}]', '[{"event_id": "a"}, {"eve', "[1"])
+def test_broken_arrays_give_no_records(spark, payload):
+    files = spark.createDataFrame([("f", None, payload)], "source_file string, landed_at timestamp, payload string")
+    assert landing_records(files).count() == 0
+    assert [r.reason for r in corrupt_files(files).collect()] == ["UNPARSEABLE"]
+
+
+def test_file_beyond_the_size_of_one_variant_value(spark):
+    record = '{"event_id": "made up", "truck_id": "' + "x" * 1000 + '"}'
+    files = spark.range(1).selectExpr(
+        "'f' AS source_file", "CAST(NULL AS TIMESTAMP) AS landed_at",
+        f"concat('[', repeat(concat('{record}', IF(id = 0, ',', '')), 139999), '{record}]') AS payload")
+    assert landing_records(files).count() == 140000

@@ -47,3 +47,16 @@ def test_truck_windows_are_bucketed(spark, small_dir):
     windows = [line for line in plan.splitlines() if "Window [" in line and "truck_id" in line]
     assert not any("windowspecdefinition(truck_id#" in w and "_tb_major" not in w for w in windows)
     assert "_tb_major" in plan
+
+
+@pytest.mark.parametrize("name", ["summarize_truck_days", "ping_segment_distances"])
+def test_tracks_compute_their_input_once(spark, small_dir, name):
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    try:
+        df = getattr(Q, name)(spark, small_dir)
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(df)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum("FileScan parquet" in line and "gps_pings" in line for line in plan.splitlines()) == 1
+    assert "ReusedExchange" in plan
