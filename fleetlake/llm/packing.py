@@ -24,6 +24,8 @@ from fleetlake.llm.tables import stored, text_bytes
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 PIECES_PER_PART = 100_000
+PIECES_WITH_IDS = 10_000  # per part, where each piece carries its tokens
+ROWS_AT_ONCE = 1000
 CACHED_WORDS = 800_000
 SHORT_WORD = 12  # longer words with punctuation after them are rare and not kept
 PUNCTUATION = b".,;:!?*#$%&|()\"-"
@@ -95,14 +97,18 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc_id"].array, batch["bytes"], strict=True):
+                if len(rows) >= ROWS_AT_ONCE:
+                    yield frame(rows)
+                    rows = []
                 ids = words.of_text(text) + b"\0\0\0\0"
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[at:at + 4 * capacity]
                     row = (doc, piece, at // 4, len(part) // 4, zlib.crc32(part))
                     rows.append((*row, np.frombuffer(part, "<u4").astype("int32")) if with_ids else row)
-            out = pd.DataFrame(rows, columns=names)
-            out["doc_id"] = out["doc_id"].astype("Int64")
-            yield out
+            yield frame(rows)
+
+    def frame(rows: list[tuple]) -> pd.DataFrame:
+        return pd.DataFrame(rows, columns=names).astype({"doc_id": "Int64"})
 
     schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
     names = [c.split()[0] for c in schema.split(", ")]
@@ -143,7 +149,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     packed by itself, longest first. The parts are so large that their few unfilled
     sequences don't count, and their number grows with the input.
     """
-    parts = pieces.count() // PIECES_PER_PART + 1
+    parts = pieces.count() // (PIECES_WITH_IDS if "ids" in pieces.columns else PIECES_PER_PART) + 1
 
     def pack(part: pd.DataFrame) -> pd.DataFrame:
         part = part.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)

@@ -105,8 +105,12 @@ def repeated_words(member: list[bytes], source: list[bytes]) -> list[tuple[int,
     if not len(starts):
         return []
     breaks = np.flatnonzero(np.diff(starts) > LEAST_WORDS)
-    return list(zip(starts[np.append(0, breaks + 1)].tolist(),
-                    (starts[np.append(breaks, len(starts) - 1)] + LEAST_WORDS).tolist(), strict=True))
+    firsts, lasts = starts[np.append(0, breaks + 1)], starts[np.append(breaks, len(starts) - 1)]
+    shared = np.flatnonzero(known)
+    # Up to the outermost tokens in common; what the passages don't share around them stays.
+    return [(int(shared[np.searchsorted(shared, first)]),
+             int(shared[np.searchsorted(shared, last + SPAN) - 1]) + TOKEN_WORDS)
+            for first, last in zip(firsts, lasts, strict=True)]
 
 
 def candidate_regions(docs: DataFrame) -> DataFrame:
