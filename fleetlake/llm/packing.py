@@ -24,9 +24,9 @@ from fleetlake.llm.tables import stored, text_bytes
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 PIECES_PER_PART = 100_000
-PIECES_WITH_IDS = 10_000  # per part, where each piece carries its tokens
+PIECES_WITH_IDS = 5_000  # per part, where each piece carries its tokens
 ROWS_AT_ONCE = 1000
-CACHED_WORDS = 800_000
+CACHED_WORDS = 250_000
 SHORT_WORD = 12  # longer words with punctuation after them are rare and not kept
 PUNCTUATION = b".,;:!?*#$%&|()\"-"
 
