@@ -35,6 +35,7 @@ LEAST_SHARED = int(np.ceil(2 * SPAN * SIMILARITY / (1 + SIMILARITY)))
 # Each signature joins two hash functions; a passage is found if one signature agrees.
 SIGNATURES = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0x165667B19E3779F9, 0xD6E8FEB86659FD93))
 BLOCK = 1 << 20  # tokens of a very long text that are handled at once
+STRIDE = 32  # tokens between places of one signature in a row; less than SPAN
 CLIP = 64  # clips of the first occurrence are aligned to so many words and so shared
 
 
@@ -75,7 +76,9 @@ def signature_groups(runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
             new = np.flatnonzero(np.append(True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])))
             last = np.append(new[1:], len(one)) - 1
             code = (part[one[new]] * np.uint64(seeds[0]) ^ part[two[new]]) * np.uint64(seeds[1])
-            yield code.view(np.int64), one[new] + block, new + block, last + block
+            # Text that repeats itself has one signature over and over; a few places cover it.
+            kept = np.append(True, (code[1:] != code[:-1]) | (new[1:] // STRIDE != new[:-1] // STRIDE))
+            yield code[kept].view(np.int64), one[new[kept]] + block, new[kept] + block, last[kept] + block
 
 
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
