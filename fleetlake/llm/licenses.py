@@ -51,6 +51,8 @@ FORMS = (("(?:is |are )?(?:licensed|released|distributed|available) under (?:the
 # Phrases whose every place is counted; their labels always stay.
 BASE = (("gpl", "gnu", "gnu general public license"), ("apache", "apache", "apache license"),
         ("cc-by", "by", "cc by"), ("mit", "mit", "mit license"))
+# Every notice has one of these in the text as it is, so that most texts aren't split at all.
+RAW_GATE = ("licen", "cc", "creative", "spdx")
 GATE = (" licen", " cc by ", " cc0 ", " unlicense ", " creative commons ", " spdx ")
 
 
@@ -80,7 +82,8 @@ def detections(docs: DataFrame, rules: DataFrame) -> DataFrame:
     ``first`` and ``end`` count words from 0; ``end`` is exclusive.
     """
     gate = " OR ".join(f"contains(words, '{g}')" for g in GATE)
-    texts = docs.select(text_key().alias("text_key"), F.expr(f"concat(' ', array_join({WORDS}, ' '), ' ') AS words"))
+    raw = " OR ".join(f"contains(lower(text), '{g}')" for g in RAW_GATE)
+    texts = docs.where(raw).select(text_key().alias("text_key"), F.expr(f"concat(' ', array_join({WORDS}, ' '), ' ') AS words"))
     keywords = "|".join(sorted({r[0] for r in rules.select("keyword").distinct().collect()}))
     known = (texts.where(gate).dropDuplicates(["text_key"])
              .selectExpr("*", f"explode(array_distinct(regexp_extract_all(words, ' ({keywords})(?= )', 1))) AS keyword"))
