@@ -14,6 +14,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -151,13 +153,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame
     """
     parts = pieces.count() // (PIECES_WITH_IDS if "ids" in pieces.columns else PIECES_PER_PART) + 1
 
-    def pack(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["length", "doc_id", "piece"], ascending=[False, True, True], ignore_index=True)
-        sequence, offset = sum_of_squares(part["length"].to_numpy(), capacity)
-        return part.assign(sequence_id=sequence * parts + part["part"], offset=offset).drop(columns="part")
+    def pack(part: pa.Table) -> pa.Table:
+        # The tokens stay in Arrow's own memory; only the lengths are looked at.
+        order = pc.sort_indices(part, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        placed = np.empty((2, len(part)), np.int64)
+        placed[:, order] = sum_of_squares(part["length"].to_numpy()[order], capacity)
+        placed[0] = placed[0] * parts + part["part"].to_numpy()
+        return (part.drop_columns("part").append_column("sequence_id", pa.array(placed[0]))
+                .append_column("offset", pa.array(placed[1])))
 
     dealt = pieces.withColumn("part", F.expr(f"pmod(xxhash64(doc_id, piece, ids_crc32), {parts})"))
-    return dealt.groupBy("part").applyInPandas(pack, pieces.withColumns(
+    return dealt.groupBy("part").applyInArrow(pack, pieces.withColumns(
         {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema)
 
 
