@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.plans.gold import summarize_truck_days
 from fleetlake.plans.silver import refine
+from fleetlake.plans.stream_jobs import replace_truck_days
+from fleetlake.schemas import DELIVERED, TRUCK_DIMENSION
 from fleetlake.session import new_work_dir
 from fleetlake.sources.landing import landing_records
 from fleetlake.streaming import ingest as I
@@ -62,6 +64,54 @@ def test_refine_resume_after_failure_equals_one_run(spark, small_dir, pings):
     assert _rows(RF.committed_metrics(spark, paths).select(*m_cols)) == _rows(bulk.metrics.select(*m_cols))
 
 
+@pytest.mark.parametrize("stage", ["quarantine", "silver", "metrics"])
+def test_hour_delivered_in_parts_is_one_batch(spark, stage):
+    # made-up pings: the hour from 10:00 arrives in two parts, and the second one fails once
+    dim = spark.createDataFrame([], TRUCK_DIMENSION)
+    root = new_work_dir(spark, "t-parts")
+    paths = RF.RefinePaths.under(f"{root}/out")
+    landing = f"{root}/landing"
+
+    def ping(event, at, landed, lat=1.0):
+        return (event, "T1", f"2025-06-03T{at}Z", lat, 2.0, 3.0, f"f-{landed}", dt.datetime.fromisoformat(f"2025-06-03 {landed}"))
+
+    parts = [[ping("a", "09:00:00", "09:30:00"), ping("b", "09:50:00", "10:05:00"), ping("c", "09:51:00", "10:05:00"),
+              ping("x", "09:51:00", "10:05:00", 95.0)],
+             [ping("b", "09:40:00", "10:40:00"), ping("a", "08:00:00", "10:40:00"), ping("d", "10:30:00", "10:40:00"),
+              ping("y", "09:51:00", "10:40:00", None)],
+             [ping("d", "10:10:00", "11:10:00"), ping("e", "11:00:00", "11:10:00")]]
+
+    def fail(at, _id):
+        if at == stage:
+            raise Boom("stop")
+
+    for i, part in enumerate(parts):
+        spark.createDataFrame(part, DELIVERED).coalesce(1).write.mode("append").parquet(landing)
+        if i == 1:
+            with pytest.raises(Exception):
+                RF.refine_stream(spark, RF.delivered_stream(spark, landing), lambda: dim, paths, on_stage=fail)
+        RF.refine_stream(spark, RF.delivered_stream(spark, landing), lambda: dim, paths)
+
+    whole = refine(spark.createDataFrame(sum(parts, []), DELIVERED), dim)
+    for got, want in ((RF.committed_silver(spark, paths), whole.silver),
+                      (RF.committed_quarantine(spark, paths), whole.quarantine),
+                      (RF.committed_metrics(spark, paths), whole.metrics)):
+        cols = [c for c in want.columns if c not in ("quarantine_ts", "processed_ts")]
+        assert _rows(got.select(*cols)) == _rows(want.select(*cols))
+
+
+def test_truck_day_table_is_replaced_from_stored_events(spark, small_dir, pings):
+    dim = spark.read.parquet(f"{small_dir}/truck_details.parquet")
+    root = new_work_dir(spark, "t-gold")
+    paths, table = RF.RefinePaths.under(f"{root}/out"), f"{root}/truck_days"
+    assert replace_truck_days(spark, paths, table).count() == 0
+    _deliver(pings, f"{root}/landing", True)
+    RF.refine_stream(spark, RF.delivered_stream(spark, f"{root}/landing"), lambda: dim, paths)
+    once = _rows(replace_truck_days(spark, paths, table))
+    assert once == _rows(replace_truck_days(spark, paths, table))
+    assert once == _rows(summarize_truck_days(RF.committed_silver(spark, paths)))
+
+
 def test_fresh_checkpoint_over_outputs_is_refused(spark, small_dir, pings):
     dim = spark.read.parquet(f"{small_dir}/truck_details.parquet")
     root = new_work_dir(spark, "t-fresh")
