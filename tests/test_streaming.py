@@ -73,7 +73,8 @@ def test_hour_delivered_in_parts_is_one_batch(spark, stage):
     landing = f"{root}/landing"
 
     def ping(event, at, landed, lat=1.0):
-        return (event, "T1", f"2025-06-03T{at}Z", lat, 2.0, 3.0, f"f-{landed}", dt.datetime.fromisoformat(f"2025-06-03 {landed}"))
+        return (event, "T1", f"2025-06-03T{at}Z", lat, 2.0, 3.0, f"f-{landed}",
+                dt.datetime.fromisoformat(f"2025-06-03 {landed}"))
 
     parts = [[ping("a", "09:00:00", "09:30:00"), ping("b", "09:50:00", "10:05:00"), ping("c", "09:51:00", "10:05:00"),
               ping("x", "09:51:00", "10:05:00", 95.0)],
