@@ -211,14 +211,19 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut except where it occurs first.
 
     All columns are kept, and ``n_chars`` is counted anew for cut texts if there is one.
-    Documents of which nothing is left go.
+    Documents of which nothing is left go. Rows are told apart by their place in the order of
+    ids, those without an id last, so missing and repeated ids are safe.
     """
-    spans = stored(repeated_passages(docs).groupBy(F.col("doc_id").alias("_cut_id")).agg(
+    columns = docs.columns
+    docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
+        "_row", F.monotonically_increasing_id()), "numbered")
+    found = repeated_passages(docs.select(F.col("_row").alias("doc_id"), "text"))
+    spans = stored(found.groupBy(F.col("doc_id").alias("_cut_row")).agg(
         F.collect_set(F.struct(F.col("from_word").alias("first"), F.col("to_word").alias("end"))).alias("_spans")),
         "spans")
-    joined = docs.join(spans, docs["doc_id"] == spans["_cut_id"], "left")
+    joined = docs.join(spans, docs["_row"] == spans["_cut_row"], "left")
     cut = joined.withColumn("text", _without(docs["text"].cast("binary"), F.col("_spans")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.expr("IF(_spans IS NULL, n_chars, length(text))").cast(
             docs.schema["n_chars"].dataType))
-    return cut.where("_spans IS NULL OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'").select(*docs.columns)
+    return cut.where("_spans IS NULL OR text RLIKE '[^\\\\x20\\\\x09-\\\\x0D]'").select(*columns)

@@ -55,13 +55,13 @@ def fingerprint(hashes: Iterable[int]) -> int:
     return int(np.packbits(votes * 2 > len(values), bitorder="little").view(np.int64)[0])
 
 
-def with_fingerprint(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """``(doc_id, fp)`` for every row; a NULL or wordless text has fingerprint zero."""
+def with_fingerprint(docs: DataFrame, shingle_words: int = 3, *keys: str) -> DataFrame:
+    """``(doc_id, *keys, fp)`` for every row; a NULL or wordless text has fingerprint zero."""
     @pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(shingle_hashes(t, shingle_words)) for t in texts], dtype="int64")
 
-    return docs.select("doc_id", of_text(text_bytes()).alias("fp"))
+    return docs.select("doc_id", *keys, of_text(text_bytes()).alias("fp"))
 
 
 def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -87,6 +87,12 @@ def close_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
             .selectExpr("least(a, b) AS a", "greatest(a, b) AS b"))
 
 
+def _with_root(prints: DataFrame, max_bits: int) -> DataFrame:
+    """``prints``, one row per fingerprint, with ``root``, the same for a whole group."""
+    roots = connected_components(close_fingerprints(prints.select("fp"), max_bits)).toDF("fp", "root")
+    return prints.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+
+
 def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
     """Near-duplicate groups: ``(doc_id, fp, component_id)``, one row per input row.
 
@@ -97,19 +103,24 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -
     NULL name); repeated rows stay repeated, and an empty table gives an empty result.
     """
     prints = stored(with_fingerprint(docs, shingle_words), "fingerprints")
-    least = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
-    roots = connected_components(close_fingerprints(least.select("fp"), max_bits)).toDF("fp", "root")
-    placed = least.join(roots, "fp", "left").withColumn("root", F.coalesce("root", "fp"))
+    placed = _with_root(prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")), max_bits)
     named = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
     names = placed.join(named, "root").select("fp", "component_id")
     return prints.join(names, "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group: that of the smallest id.
+    """``docs`` with exactly one row of each near-duplicate group: that of the smallest id.
 
-    All columns are kept. Rows without an id stay only where no row of their group has one.
+    All columns are kept. Rows are told apart by their place in the table, not by id, so
+    missing and repeated ids are safe. A row without an id stays only where no row of its
+    group has one; among rows of the same id the smallest hash of the text decides.
     """
-    groups = simhash_groups(docs, shingle_words, max_bits)
-    extra = groups.where("NOT doc_id <=> component_id").select(F.col("doc_id").alias("_dropped_id")).distinct()
-    return docs.join(extra, docs["doc_id"].eqNullSafe(extra["_dropped_id"]), "left_anti")
+    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    prints = stored(with_fingerprint(numbered.withColumn("_hash", F.xxhash64("text")), shingle_words, "_row", "_hash"),
+                    "fingerprints")
+    first = prints.groupBy("fp").agg(F.expr("min(struct(doc_id IS NULL AS no_id, doc_id, _hash, _row)) AS first"))
+    placed = _with_root(first, max_bits)
+    kept = placed.groupBy("root").agg(F.min("first").getField("_row").alias("_kept_row"))
+    extra = prints.join(placed.join(kept, "root").select("fp", "_kept_row"), "fp").where("_row != _kept_row")
+    return numbered.join(extra.select("_row"), "_row", "left_anti").select(*docs.columns)

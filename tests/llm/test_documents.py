@@ -76,6 +76,22 @@ def test_near_duplicates_of_odd_rows(spark, odd_rows):
     assert simhash.simhash_groups(docs.limit(0)).count() == 0
 
 
+def test_one_row_stays_of_each_group_whatever_the_ids(spark):
+    copied, other, alone, twice = (" ".join(words(80, seed)) for seed in range(60, 64))
+    texts = [(1, copied), (None, copied), (None, alone), (2, other), (3, copied), (3, twice),
+             (None, "all without id " + alone[:200]), (None, "all without id " + alone[:200]), (2, other)]
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(rows(spark, texts)).collect()]
+    assert len(kept) == 5 and set(kept) == {(1, copied), (None, alone), (2, other), (3, twice), texts[6]}
+
+
+def test_cuts_stay_with_their_text_whatever_the_ids(spark):
+    shared, alone = words(60, 80), " ".join(words(200, 81))
+    first, again = " ".join(words(30, 82) + shared), " ".join(words(70, 83) + shared)
+    texts = [(1, first), (2, again), (2, alone), (None, again + " end"), (None, alone + " more")]
+    left = {r.text for r in passages.drop_repeated_passages(rows(spark, texts)).collect()}
+    assert left == {first, " ".join(words(70, 83)) + " ", alone, " end", " more"}
+
+
 def test_repeated_passages(spark, odd_rows):
     shared, edited = words(60, 10), words(120, 11)
     changed = edited[:60] + ["changed"] + edited[61:]
