@@ -33,22 +33,26 @@ def _scaled(rows: DataFrame, dimensions: dict[str, str]) -> DataFrame:
 def _cuts(rows: DataFrame, n_dimensions: int) -> DataFrame:
     """Per node its widest dimension and where to cut it: ``(node, axis, at, tie)``.
 
-    Rows go right beyond the value ``at``, or at this value beyond the text hash ``tie``.
+    Rows go right beyond the value ``at``, or at this value beyond the text hash ``tie``,
+    which is -1 where all rows of the value go right.
     """
     widths = ", ".join(f"struct(max(d{i}) - min(d{i}) AS width, {-i} AS axis)" for i in range(n_dimensions))
     widest = stored(rows.groupBy("node").agg(F.sum("size").alias("total"), F.expr(
         f"-array_max(array({widths})).axis").alias("axis")), "nodes")
     value = f"element_at(array({', '.join(f'd{i}' for i in range(n_dimensions))}), axis + 1)"
     placed = rows.join(widest, "node").withColumn("value", F.expr(value))
-    by_value = placed.groupBy("node", "value").agg(F.sum("size").alias("here"), F.first("total").alias("total"))
+    by_value = placed.groupBy("node", "value").agg(
+        F.sum("size").alias("here"), F.first("total").alias("total"), F.first("axis").alias("axis"))
     middle = stored(by_value.selectExpr(
         "*", "sum(here) OVER (PARTITION BY node ORDER BY value) - here AS before")
         .where("2 * before < total AND 2 * (before + here) >= total")
-        .selectExpr("node", "value", "before"), "middles")
-    by_tie = placed.join(middle, ["node", "value"]).groupBy("node", "axis", "value", "tie").agg(
+        .selectExpr("node", "axis", "value", "before", "total"), "middles")
+    by_tie = placed.join(middle.select("node", "value", "before"), ["node", "value"]).groupBy("node", "axis", "value", "tie").agg(
         F.sum("size").alias("here"), F.first("before").alias("before"), F.first("total").alias("total"))
-    left = by_tie.selectExpr("*", "before + sum(here) OVER (PARTITION BY node ORDER BY tie) AS upto")
-    return left.groupBy("node").agg(F.expr(
+    left = by_tie.selectExpr("node", "axis", "value", "tie", "total",
+                             "before + sum(here) OVER (PARTITION BY node ORDER BY tie) AS upto")
+    whole = middle.selectExpr("node", "axis", "value", "-1 AS tie", "total", "before AS upto")
+    return left.union(whole).groupBy("node").agg(F.expr(
         "min_by(struct(axis, value AS at, tie), struct(abs(2 * upto - total), tie)) AS c")).select("node", "c.*")
 
 

@@ -185,6 +185,13 @@ def test_shards_are_even_and_keep_copies_together(spark, odd_rows):
     assert shards.balanced_shards(rows(spark, []), 8).count() == 0
 
 
+def test_shards_cut_before_a_large_group_of_copies(spark):
+    texts = [(i, " ".join(words(20, i))[:60]) for i in range(490)] + [(1000 + i, "copy " * 14) for i in range(290)]
+    texts += [(2000 + i, " ".join(words(40, i))[:90]) for i in range(150)]
+    sizes = shards.balanced_shards(rows(spark, texts), 2).groupBy("shard").sum("size").collect()
+    assert len(sizes) == 2 and max(r[1] for r in sizes) < 1.4 * min(r[1] for r in sizes)
+
+
 def test_license_notices(spark, odd_rows):
     texts = [(20, "This is licensed under the Apache License, Version 2.0. See the MIT license."),
              (21, "Apache license. Apache   License! apachelicense"), (22, "Text under CC-BY-SA 4.0"), (23, "mit Lizenz")]
