@@ -66,6 +66,19 @@ def test_url_rules_and_trust(spark):
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
+def test_trust_between_parts_of_a_domain(spark):
+    # Made-up pages: the domains themselves have none; mixed.com has rules of both kinds.
+    urls = ["http://bad.shop.com/1", "http://new.shop.com/1", "http://a.good.com/1", "http://b.good.com/1",
+            "http://mixed.com/x", *[f"http://mixed.com/no/{i}" for i in range(3)], "http://mixed.com/yes/1",
+            *[f"http://block{i}.net/" for i in range(5)], "http://10.0.0.1/"]
+    pages = spark.createDataFrame([(i, u, "") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [UrlRule("block", "bad.shop.com"), UrlRule("allow", "a.good.com"), UrlRule("allow", "mixed.com", "/yes/"),
+             UrlRule("block", "mixed.com", "/no/"), *[UrlRule("block", f"block{i}.net") for i in range(5)]]
+    got = {r.page_id: (r.verdict, r.trust_share) for r in judge_urls(pages, rules).collect()}
+    assert got[1] == ("block", 0) and got[3] == ("allow", 1) and got[4] == ("allow", 0.5)
+    assert got[len(urls) - 1] == ("allow", None)
+
+
 def test_trust_adds_up(spark):
     ring = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a")], "src string, dst string")
     seeds = spark.createDataFrame([("a", "allow")], "host string, verdict string")
