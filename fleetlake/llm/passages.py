@@ -8,7 +8,9 @@ that length. The start intervals of the windows of several hash functions are jo
 within the document: where they overlap, the subsequences share one signature.
 
 Equal signatures anywhere in the corpus are candidates. Each is linked to the first
-occurrence of its signature, never to all others, and then verified word by word.
+occurrence of its signature, never to all others, and then verified word by word. Where
+that fails, as after a common phrase, the passages that failed are compared once more among
+themselves, by all of their words.
 """
 
 from __future__ import annotations
@@ -81,6 +83,14 @@ def signature_groups(runs: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
             yield code[kept].view(np.int64), one[new[kept]] + block, new[kept] + block, last[kept] + block
 
 
+def whole_codes(runs: np.ndarray) -> np.ndarray:
+    """A 64-bit code for all words of each subsequence of ``SPAN`` tokens."""
+    codes = np.zeros(max(len(runs) - SPAN + 1, 0), np.uint64)
+    for i in [*range(0, SPAN - 1, TOKEN_WORDS), SPAN - 1]:
+        codes = (codes ^ (codes >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + runs[i:i + len(codes)]
+    return codes
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
@@ -159,12 +169,39 @@ def _clips(docs: DataFrame, places: DataFrame) -> DataFrame:
 
 
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Verified stretches with ``code`` 0, and each other passage with the code of its words."""
     for batch in batches:
-        rows = [(doc, at + a, at + b, source)
-                for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
-                                                       batch["own"], batch["other"], strict=True)
-                for a, b in repeated_words(own.split(), other.split())]
-        yield pd.DataFrame(rows, columns=["doc_id", "from_word", "to_word", "source_id"])
+        found = []
+        for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
+                                               batch["own"], batch["other"], strict=True):
+            words = own.split()
+            codes = whole_codes(tokens(words)) | np.uint64(1)
+            failed = np.ones(len(codes), bool)
+            for a, b in repeated_words(words, other.split()):
+                failed[a:max(b - LEAST_WORDS + 1, a)] = False
+                found.append(([doc], [at + a], [at + b], [source], [0]))
+            starts = np.flatnonzero(failed)
+            if len(starts):
+                found.append((np.full(len(starts), doc), at + starts, at + starts + LEAST_WORDS,
+                              np.full(len(starts), source), codes[starts].view(np.int64)))
+        if found:
+            yield pd.DataFrame(dict(zip(["doc_id", "from_word", "to_word", "source_id", "code"],
+                                        map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+
+def _equal_passages(failed: DataFrame) -> DataFrame:
+    """Stretches of passages whose ``code`` an earlier document has, as verified ones are given."""
+    places = failed.select("code", "doc_id", "from_word").distinct()
+    first = (places.groupBy("code").agg(F.min(F.struct("doc_id", "from_word")).alias("source"),
+                                        F.max("doc_id").alias("last_id"))
+             .where("last_id != source.doc_id").select("code", "source"))
+    return (places.join(first, "code").where("doc_id != source.doc_id")
+            .selectExpr("doc_id", "from_word", "source.doc_id AS source_id", "from_word - source.from_word AS shift")
+            .selectExpr("*", "from_word - row_number() OVER"
+                             " (PARTITION BY doc_id, source_id, shift ORDER BY from_word) AS run")
+            .groupBy("doc_id", "source_id", "shift", "run")
+            .agg(F.min("from_word").alias("from_word"), (F.max("from_word") + LEAST_WORDS).alias("to_word"))
+            .select("doc_id", "from_word", "to_word", "source_id"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -185,8 +222,9 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     pairs = (regions.join(clips.withColumnRenamed("clip", "own"), own.columns)
              .join(clips.toDF("source_id", "source_from", "source_to", "other"),
                    ["source_id", "source_from", "source_to"]))
-    return (pairs.select("doc_id", "from_word", "source_id", "own", "other")
-            .mapInPandas(_verified, "doc_id long, from_word long, to_word long, source_id long").distinct())
+    checked = stored(pairs.select("doc_id", "from_word", "source_id", "own", "other").mapInPandas(
+        _verified, "doc_id long, from_word long, to_word long, source_id long, code long"), "checked")
+    return checked.where("code = 0").drop("code").union(_equal_passages(checked.where("code != 0"))).distinct()
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -109,6 +109,18 @@ def test_repeated_passages(spark, odd_rows):
     assert passages.repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_passages_after_a_common_phrase(spark):
+    phrase, texts, copies = words(40, 70), [], set()
+    texts.append((0, " ".join(words(60, 71) + phrase + words(60, 72))))
+    for i in range(1, 121):  # pairs of documents that share the phrase and ten words after it
+        passage = phrase + words(10, 100 + i)
+        texts += [(2 * i + k, " ".join(words(60, 1000 * (k + 1) + i) + passage + words(60, 5000 * (k + 1) + i)))
+                  for k in (0, 1)]
+        copies.add((2 * i + 1, 2 * i))
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(rows(spark, texts)).collect()}
+    assert found <= copies and len(found) == len(copies), len(found)
+
+
 def test_minimum_places_match_a_search():
     runs = passages.tokens([w.encode() for w in words(400, 30)] + [b"same"] * 100)
     places = passages.minimum_places(runs, 7)
