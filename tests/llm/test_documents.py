@@ -121,6 +121,22 @@ def test_passages_after_a_common_phrase(spark):
     assert found <= copies and len(found) == len(copies), len(found)
 
 
+def test_short_edited_passages_share_a_signature():
+    missed = dict.fromkeys((50, 55, 60), 0)
+    for length in missed:
+        for i in range(400):
+            passage = words(length, 10_000 + i)
+            edited = passage[:length // 2] + ["changed"] + passage[length // 2 + 1:]
+            codes = []
+            for k, part in enumerate((passage, edited)):
+                text = words(60, 20_000 + 2 * i + k) + part + words(60, 30_000 + 2 * i + k)
+                runs = passages.tokens([w.encode() for w in text])
+                codes.append({c for group in passages.signature_groups(runs) for c in group[0].tolist()})
+            assert passages.repeated_words([w.encode() for w in passage], [w.encode() for w in edited])
+            missed[length] += not codes[0] & codes[1]
+    assert max(missed.values()) <= 8, missed
+
+
 def test_minimum_places_match_a_search():
     runs = passages.tokens([w.encode() for w in words(400, 30)] + [b"same"] * 100)
     places = passages.minimum_places(runs, 7)
