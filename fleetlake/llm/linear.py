@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -14,6 +14,7 @@ from fleetlake.llm.tables import text_bytes
 SLOT_BITS = 18
 SLOTS = 1 << SLOT_BITS
 SHORTEST, LONGEST = 3, 5
+MAX_SAMPLE_BYTES = 64 << 20  # of the labelled texts that a model is fitted on
 
 
 def ngram_slots(text: bytes) -> np.ndarray:
@@ -33,27 +34,31 @@ def weight_of(slots: np.ndarray, weights: np.ndarray) -> float:
 
 
 class Presence:
-    """Which of the most telling slots each of a few texts has, as a sparse matrix."""
+    """Which of the most telling slots each of a few texts has, as a sparse matrix.
 
-    def __init__(self, texts: list[np.ndarray], classes: np.ndarray, keep: int):
-        distinct = [np.unique(t) for t in texts]
-        self.counts = np.zeros((2, SLOTS))  # texts with the slot, without and with the class
+    Each text's slots are computed twice and dropped at once, so that only the telling
+    ones of all texts are ever held together.
+    """
+
+    def __init__(self, texts: Sequence[bytes], slots_of: Callable[[bytes], np.ndarray], classes: np.ndarray, keep: int):
+        counts = np.zeros((len(classes), 2, SLOTS))  # texts with the slot, without and with each class
+        for i, text in enumerate(texts):
+            slots = np.unique(slots_of(text))
+            for k, one_class in enumerate(classes):
+                counts[k, int(one_class[i]), slots] += 1
         score = np.zeros(SLOTS)
-        for one_class in classes:  # a slot counts as telling if it tells any class from the rest
-            counts = np.zeros((2, SLOTS))
-            for slots, label in zip(distinct, one_class, strict=True):
-                counts[int(label), slots] += 1
+        for per_label, one_class in zip(counts, classes, strict=True):  # telling if it tells any class from the rest
             size = np.maximum([[np.sum(one_class == 0)], [np.sum(one_class == 1)]], 1)
-            share = counts.sum(0) / len(texts)
+            share = per_label.sum(0) / len(texts)
             spread = np.sqrt(share * (1 - share) * (1 / size).sum() + 1e-9)
-            score = np.maximum(score, np.abs(np.subtract(*(counts / size))) / spread)
-            self.counts = counts
+            score = np.maximum(score, np.abs(np.subtract(*(per_label / size))) / spread)
+        self.counts = counts[-1]
         self.slots = np.argsort(-score, kind="stable")[:keep]
-        place = np.full(SLOTS, -1)
+        place = np.full(SLOTS, -1, np.int32)
         place[self.slots] = np.arange(keep)
-        found = [p[p >= 0] for p in (place[slots] for slots in distinct)]
+        found = [p[p >= 0] for p in (place[np.unique(slots_of(text))] for text in texts)]
         self.columns, self.n = np.concatenate(found), len(texts)
-        self.rows = np.repeat(np.arange(self.n), [len(f) for f in found])
+        self.rows = np.repeat(np.arange(self.n, dtype=np.int32), [len(f) for f in found])
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, weights[self.columns], self.n)
@@ -79,21 +84,25 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_on_sample(docs: DataFrame, labels: DataFrame, fit: Callable[[pd.DataFrame], dict],
-                  schema: str, max_rows: int) -> dict | None:
-    """Fit a model in one task on at most ``max_rows`` labelled texts.
+                  schema: str, max_rows: int, max_bytes: int = MAX_SAMPLE_BYTES) -> dict | None:
+    """Fit a model in one task on at most ``max_rows`` labelled texts of ``max_bytes`` together.
 
     ``labels`` has ``doc_id`` and ``label``; rows with a NULL in either are left out and
-    repeated ids count with their highest label. The sample is the same on every run.
-    The result of ``fit`` comes back as one row, or None without any labelled text.
+    repeated ids count with their highest label and their smallest text. Texts larger than a
+    sixteenth of ``max_bytes`` are not used. The sample is the same on every run. The result
+    of ``fit`` comes back as one row, or None without any labelled text.
     """
     known = (labels.where("doc_id IS NOT NULL AND label IS NOT NULL").groupBy("doc_id")
              .agg(F.max("label").cast("int").alias("label")))
     picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
-    sample = (docs.select("doc_id", text_bytes().alias("bytes")).join(F.broadcast(picked), "doc_id")
-              .dropDuplicates(["doc_id"]))
+    sample = (docs.select("doc_id", text_bytes().alias("bytes")).where(f"octet_length(bytes) <= {max_bytes // 16}")
+              .join(F.broadcast(picked), "doc_id").groupBy("doc_id", "label").agg(F.min("bytes").alias("bytes")))
+    # Cheap to add up in one place: there are at most max_rows of them.
+    bounded = (sample.withColumn("upto", F.expr("sum(octet_length(bytes)) OVER (ORDER BY xxhash64(doc_id), doc_id)"))
+               .where(f"upto <= {max_bytes}").drop("upto"))
 
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([fit(rows.sort_values("doc_id", ignore_index=True))])
 
-    row = sample.groupBy(F.lit("all").alias("sample")).applyInPandas(run, schema).first()
+    row = bounded.groupBy(F.lit("all").alias("sample")).applyInPandas(run, schema).first()
     return row.asDict() if row else None

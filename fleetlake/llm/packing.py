@@ -1,8 +1,8 @@
 """Packing documents into token sequences of a fixed length by sums of squares.
 
-Each piece goes to the open sequence (or a new one) that leaves the smallest sum of
-squared counts of open sequences per remaining gap. That keeps a mixed stock of gaps,
-so that nearly every later piece finds one that it fills.
+Each piece goes to the open sequence that leaves the smallest sum of squared counts of
+open sequences per remaining gap. That keeps a mixed stock of gaps, so that nearly every
+later piece finds one that it fills.
 """
 
 from __future__ import annotations
@@ -14,8 +14,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,7 +24,6 @@ from fleetlake.llm.tables import stored, text_bytes
 VOCABULARY = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 2048
 PIECES_PER_PART = 100_000
-PIECES_WITH_IDS = 5_000  # per part, where each piece carries its tokens
 ROWS_AT_ONCE = 1000
 CACHED_WORDS = 250_000
 SHORT_WORD = 12  # longer words with punctuation after them are rare and not kept
@@ -117,22 +114,26 @@ def token_pieces(docs: DataFrame, vocabulary: str, capacity: int = SEQUENCE_TOKE
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("bytes")).mapInPandas(cut, schema)
 
 
-def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence and the offset in it for each piece, placed in the given order."""
+def sum_of_squares(lengths: np.ndarray, capacity: int, weigh: bool = True) -> tuple[np.ndarray, np.ndarray]:
+    """The sequence and the offset in it for each piece, placed in the given order.
+
+    A piece takes a gap that it fills, else the gap whose use leaves the smallest sum of
+    squares, and a new sequence only where it fits nowhere. Without ``weigh`` it takes the
+    smallest gap that holds it.
+    """
     counts = np.zeros(capacity + 1, np.int64)  # open sequences by remaining gap
     open_by_gap: list[list[int]] = [[] for _ in range(capacity + 1)]
     sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
     used = 0
     for i, size in enumerate(lengths.tolist()):
-        # Half the growth of the sum: a gap g loses one sequence, g - size gains one. A
-        # gap that closes, or a new sequence, changes one count only.
-        gaps = counts[size:capacity]
-        growth = np.where(gaps > 0, counts[:capacity - size] - gaps + 1.0, np.inf)
-        if size < capacity:
-            growth[0] -= 0.5
-        best = int(np.argmin(growth)) if size < capacity else 0
-        if size < capacity and growth[best] <= counts[capacity - size] + 0.5:
-            gap = best + size
+        gap = size if counts[size] else 0
+        if not gap:
+            # Half the growth of the sum: a gap g loses one sequence, g - size gains one.
+            gaps = counts[size:]
+            growth = np.where(gaps > 0, counts[:len(gaps)] - gaps if weigh else 0, capacity * len(lengths))
+            best = int(np.argmin(growth))
+            gap = best + size if gaps[best] else 0
+        if gap:
             place = open_by_gap[gap].pop()
             counts[gap] -= 1
         else:
@@ -144,27 +145,41 @@ def sum_of_squares(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.n
     return sequence, offset
 
 
+def place_pieces(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sequence and offset for each piece, longest first by sums of squares.
+
+    The pieces of all sequences that stay unfilled are then placed once more, each in the
+    smallest gap that holds it, which is kept where it takes fewer sequences.
+    """
+    order = np.argsort(-lengths, kind="stable")
+    sequence, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    sequence[order], offset[order] = sum_of_squares(lengths[order], capacity)
+    unfilled = np.bincount(sequence, lengths) < capacity
+    loose = order[unfilled[sequence[order]]]
+    again, at = sum_of_squares(lengths[loose], capacity, weigh=False)
+    if len(loose) and again.max() + 1 < unfilled.sum():
+        sequence[loose], offset[loose] = np.flatnonzero(unfilled)[again], at
+    return sequence, offset
+
+
 def pack_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; each sequence is filled from 0 on.
 
-    Pieces are dealt at random into parts of about ``PIECES_PER_PART`` and each part is
-    packed by itself, longest first. The parts are so large that their few unfilled
-    sequences don't count, and their number grows with the input.
+    ``pieces`` is a stored table whose column ``piece_key`` tells all rows apart. They are
+    dealt at random into parts of about ``PIECES_PER_PART``, packed by length alone, and get
+    their places by a join. The parts are so large that their few unfilled sequences don't
+    count, and their number grows with the input.
     """
-    parts = pieces.count() // (PIECES_WITH_IDS if "ids" in pieces.columns else PIECES_PER_PART) + 1
+    parts = pieces.count() // PIECES_PER_PART + 1
 
-    def pack(part: pa.Table) -> pa.Table:
-        # The tokens stay in Arrow's own memory; only the lengths are looked at.
-        order = pc.sort_indices(part, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        placed = np.empty((2, len(part)), np.int64)
-        placed[:, order] = sum_of_squares(part["length"].to_numpy()[order], capacity)
-        placed[0] = placed[0] * parts + part["part"].to_numpy()
-        return (part.drop_columns("part").append_column("sequence_id", pa.array(placed[0]))
-                .append_column("offset", pa.array(placed[1])))
+    def pack(part: pd.DataFrame) -> pd.DataFrame:
+        sequence, offset = place_pieces(part["length"].to_numpy(), capacity)
+        return pd.DataFrame({"piece_key": part["piece_key"], "sequence_id": sequence * parts + part["part"],
+                             "offset": offset})
 
-    dealt = pieces.withColumn("part", F.expr(f"pmod(xxhash64(doc_id, piece, ids_crc32), {parts})"))
-    return dealt.groupBy("part").applyInArrow(pack, pieces.withColumns(
-        {"sequence_id": F.lit(0).cast("long"), "offset": F.lit(0).cast("long")}).schema)
+    dealt = pieces.selectExpr("piece_key", "length", f"pmod(xxhash64(piece_key), {parts}) AS part")
+    placed = dealt.groupBy("part").applyInPandas(pack, "piece_key long, sequence_id long, offset long")
+    return pieces.join(placed, "piece_key").drop("piece_key")
 
 
 def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_TOKENS,
@@ -176,4 +191,5 @@ def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int
     and missing ones included; an empty table gives no pieces.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    return pack_pieces(stored(token_pieces(docs, path, capacity, with_ids), "pieces"), capacity)
+    pieces = token_pieces(docs, path, capacity, with_ids).withColumn("piece_key", F.monotonically_increasing_id())
+    return pack_pieces(stored(pieces, "pieces"), capacity)

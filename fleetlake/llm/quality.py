@@ -35,7 +35,7 @@ def fit_cumulative_link(rows: pd.DataFrame, grades: int) -> dict:
     """Slots, shared weights and ``grades - 1`` ascending thresholds."""
     rated = np.clip(rows["label"].to_numpy(), 0, grades - 1)
     reached = np.array([rated >= k for k in range(1, grades)])
-    seen = Presence([text_slots(t) for t in rows["bytes"]], reached, FEATURES)
+    seen = Presence(rows["bytes"].array, text_slots, reached, FEATURES)
 
     def thresholds(at: np.ndarray) -> np.ndarray:  # the first, then steps that can't be negative
         return np.cumsum(np.append(at[FEATURES], np.exp(at[FEATURES + 1:])))

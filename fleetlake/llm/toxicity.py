@@ -22,7 +22,7 @@ PENALTY = 1.0
 def fit_ratio_scaled(rows: pd.DataFrame) -> dict:
     """Slots, their weights and the intercept, from ``bytes`` and a 0/1 ``label``."""
     labels = rows["label"].to_numpy() > 0
-    seen = Presence([ngram_slots(t.lower()) for t in rows["bytes"]], np.array([labels]), FEATURES)
+    seen = Presence(rows["bytes"].array, lambda t: ngram_slots(t.lower()), np.array([labels]), FEATURES)
     size = np.array([np.sum(~labels), np.sum(labels)])
     clean, toxic = (seen.counts[:, seen.slots] + 1) / (size[:, None] + 2)
     ratio = np.log(toxic / clean)

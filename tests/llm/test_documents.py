@@ -176,11 +176,33 @@ def test_packing_is_an_exact_round_trip(spark, odd_rows):
     assert packing.pack_documents(docs.limit(0), path).count() == 0
 
 
-def test_packing_wastes_little():
-    sizes = np.random.default_rng(1).exponential(500, 5000).astype(int) + 1
-    lengths = -np.sort(-np.minimum(sizes, 2048))
-    sequence, _ = packing.sum_of_squares(lengths, 2048)
-    assert sequence.max() + 1 <= 1.01 * np.ceil(lengths.sum() / 2048)
+def best_fit_sequences(lengths, capacity: int) -> int:
+    gaps = []
+    for size in sorted(lengths, reverse=True):
+        fitting = [g for g in gaps if g >= size]
+        if fitting:
+            gaps.remove(min(fitting))
+        gaps.append((min(fitting) if fitting else capacity) - size)
+    return len(gaps)
+
+
+@pytest.mark.parametrize("seed", range(4))
+def test_packing_takes_no_more_sequences_than_best_fit(seed):
+    rng = np.random.default_rng(seed)
+    sizes = rng.exponential(500, 1500).astype(int) + 1 if seed % 2 else rng.integers(1, 2049, 1500)
+    lengths = np.minimum(sizes, 2048)
+    sequence, offset = packing.place_pieces(lengths, 2048)
+    assert sequence.max() + 1 <= best_fit_sequences(lengths.tolist(), 2048) + 1
+    for k in set(sequence):
+        inside = np.argsort(offset[sequence == k])
+        ends = lengths[sequence == k][inside].cumsum()
+        assert ends[-1] <= 2048 and (offset[sequence == k][inside][1:] == ends[:-1]).all()
+
+
+def test_packing_keeps_missing_and_repeated_ids(spark, odd_rows):
+    packed = packing.pack_documents(rows(spark, odd_rows), capacity=64).toPandas()
+    assert (packed.piece == 0).sum() == len(odd_rows)
+    assert (packed.groupby("sequence_id").length.sum() <= 64).all()
 
 
 def test_measurements_by_hand():
