@@ -31,3 +31,17 @@ def text_key(text: Column | str = "text") -> Column:
     with missing or repeated ids apart from each other and whole.
     """
     return F.md5(text_bytes(text))
+
+
+def with_position(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """``rows``, stored, with ``position`` (from 0, without gaps, in ``order``) and ``part``.
+
+    Rows are sorted across all tasks and only the tasks' row counts are added up in one
+    place. ``part`` is the number of the task that held the row, so rows that follow each
+    other share it. ``order`` should tell rows apart, or many equal ones share a task.
+    """
+    ordered = stored(rows.orderBy(*order).withColumn("_id", F.monotonically_increasing_id())
+                     .selectExpr("*", "shiftright(_id, 33) AS part"), name)
+    starts = ordered.groupBy("part").count().selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS _start")
+    return (ordered.join(F.broadcast(starts), "part")
+            .selectExpr(*rows.columns, "part", "_start + (_id & 8589934591L) AS position"))
