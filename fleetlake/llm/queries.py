@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.llm import bpe
 from fleetlake.llm.decontaminate import contamination
 from fleetlake.llm.licenses import license_scan
+from fleetlake.llm.manifest import folded, merkle_manifest
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.passages import repeated_passages
 from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
@@ -101,3 +103,25 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license notices in each document."""
     found = license_scan(read_input(spark, data_dir, "documents"))
     return found.withColumns({c: F.array_join(c, ",") for c in ("base_labels", "labels")})
+
+
+def manifest_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle manifest of the documents, checked against a copy that has lost line breaks.
+
+    The copy's documents with an even checksum of their id have no line feeds in their text.
+    Those whose digest no longer leads to the root are not verified.
+    """
+    found = {"text": "IF(crc32(CAST(doc_id AS STRING)) % 2 = 0, replace(text, '\n', ''), text)"}
+    manifest = merkle_manifest(read_input(spark, data_dir, "documents"), found=found)
+    siblings = "array_join(flatten(transform(path, s -> array(s.before, s.after))), '')"
+    return (manifest.selectExpr("doc_id", "leaf", "subroot", "root", f"sha2({siblings}, 256) AS proof_sha256",
+                                f"{folded('path', 'found_leaf')} AS folded_root")
+            .selectExpr("*", "folded_root = root AS verified"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    ids = read_input(spark, data_dir, "documents").select("doc_id", bpe.encode().alias("ids"))
+    return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                      F.expr("sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256)").alias("ids_sha256"),
+                      F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
