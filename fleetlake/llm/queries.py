@@ -16,6 +16,7 @@ from fleetlake.llm.licenses import license_scan
 from fleetlake.llm.manifest import folded, merkle_manifest
 from fleetlake.llm.packing import pack_documents
 from fleetlake.llm.passages import repeated_passages
+from fleetlake.llm.phrases import collocations
 from fleetlake.llm.quality import LEAST_PROBABILITY, grade_tails, quality_model
 from fleetlake.llm.quality_rules import fails, rule_ledger
 from fleetlake.llm.shards import balanced_shards
@@ -125,3 +126,8 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return ids.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                       F.expr("sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256)").alias("ids_sha256"),
                       F.sha2(bpe.decode("ids"), 256).alias("decoded_sha256"))
+
+
+def closest_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together."""
+    return collocations(read_input(spark, data_dir, "documents"))
