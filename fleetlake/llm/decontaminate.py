@@ -29,10 +29,10 @@ N_WORDS = f"CAST(IF(text IS NULL, 0, size(array_remove(split(text, '{_GAPS}'), '
 def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``(passage, length, item_ids)`` for every distinct window of the test items.
 
-    An item shorter than the window is one window; one without words, or without an
-    id, has none.
+    An item shorter than the window is one window; one without words has none. The windows
+    of an item without an id count like all others, but name no item.
     """
-    return (benchmark.where("item_id IS NOT NULL").selectExpr("item_id", f"{WORDS} AS words")
+    return (benchmark.selectExpr("item_id", f"{WORDS} AS words")
             .where("size(words) > 0").selectExpr("*", f"least({window}, size(words)) AS length")
             .selectExpr("*", "explode(sequence(0, size(words) - length)) AS at")
             .selectExpr("item_id", "length", "array_join(slice(words, at + 1, length), ' ') AS passage")

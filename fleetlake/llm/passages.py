@@ -10,7 +10,8 @@ within the document: where they overlap, the subsequences share one signature.
 Equal signatures anywhere in the corpus are candidates. Each is linked to the first
 occurrence of its signature, never to all others, and then verified word by word. Where
 that fails, as after a common phrase, the passages that failed are compared once more among
-themselves, by all of their words.
+themselves: by min-hashes of the tokens that they don't share with that first occurrence, and
+finally by all of their words.
 """
 
 from __future__ import annotations
@@ -53,11 +54,16 @@ def tokens(words: list[bytes]) -> np.ndarray:
     return runs ^ (runs >> np.uint64(31))
 
 
-def minimum_places(runs: np.ndarray, seed: int) -> np.ndarray:
-    """For each subsequence of ``SPAN`` tokens, the place of its smallest hash."""
+def minimum_places(runs: np.ndarray, seed: int, without: np.ndarray | None = None) -> np.ndarray:
+    """For each subsequence of ``SPAN`` tokens, the place of its smallest hash.
+
+    Tokens marked in ``without`` count only where there are no others.
+    """
     mixed = (runs ^ np.uint64(seed)) * np.uint64(0xFF51AFD7ED558CCD)
     mixed ^= mixed >> np.uint64(32)
     mixed *= np.uint64(0xC4CEB9FE1A85EC53)
+    if without is not None:
+        mixed = np.where(without, ~np.uint64(0), mixed)
     # The low bits hold the place, so that a minimum carries it and the first of equals wins.
     least = (mixed & ~np.uint64(2 * BLOCK - 1)) | np.arange(len(runs), dtype=np.uint64)
     width = 1
@@ -94,6 +100,22 @@ def whole_codes(runs: np.ndarray) -> np.ndarray:
     return codes
 
 
+def spot(at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """One number for the three places of a signature: both distances are below SPAN < 64."""
+    return at * 4096 + (at - first) * 64 + at - last
+
+
+def leftover_groups(runs: np.ndarray, known: np.ndarray, failed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """As :func:`signature_groups`, by the tokens that are not ``known``, for the ``failed`` subsequences."""
+    starts = np.flatnonzero(failed)
+    for seed in (s for seeds in SIGNATURES for s in seeds):
+        at = minimum_places(runs, seed, known)[starts]
+        new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
+        last = starts[np.append(new[1:], len(starts)) - 1]
+        code = (runs[at[new]] ^ np.uint64(seed)) * np.uint64(0xC4CEB9FE1A85EC53)
+        yield code.view(np.int64), at[new], starts[new], last
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         found = []
@@ -101,11 +123,9 @@ def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             words = text.lower().split()
             if len(words) >= LEAST_WORDS:
                 for code, at, first, last in signature_groups(tokens(words)):
-                    # One number for the three places: both distances are below SPAN < 64.
-                    found.append((code, np.full(len(code), doc), at * 4096 + (at - first) * 64 + at - last))
+                    found.append((code, np.full(len(code), doc), spot(at, first, last)))
         if found:
-            code, doc, spot = map(np.concatenate, zip(*found, strict=True))
-            yield pd.DataFrame({"code": code, "doc_id": doc, "spot": spot})
+            yield pd.DataFrame(dict(zip(["code", "doc_id", "spot"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
 def repeated_words(member: list[bytes], source: list[bytes]) -> list[tuple[int, int]]:
@@ -129,14 +149,13 @@ def repeated_words(member: list[bytes], source: list[bytes]) -> list[tuple[int,
             for first, last in zip(firsts, lasts, strict=True)]
 
 
-def candidate_regions(docs: DataFrame) -> DataFrame:
-    """Where a document shares signatures with the first document that has them.
+def candidate_regions(windows: DataFrame) -> DataFrame:
+    """Where a document shares signatures ``(code, doc_id, spot)`` with the first document that has them.
 
     Rows ``(doc_id, from_word, to_word, source_id, source_from, source_to)``, one per
     stretch of the source that they align with. A signature that very many documents have costs one link for
     each of them; sorting finds its first occurrence without holding the group in memory.
     """
-    windows = docs.select("doc_id", "bytes").mapInPandas(_windows, "code long, doc_id long, spot long")
     return (windows.selectExpr(
                 "doc_id", "spot",
                 "first(struct(doc_id, spot)) OVER (PARTITION BY code ORDER BY doc_id, spot) AS source")
@@ -171,27 +190,50 @@ def _clips(docs: DataFrame, places: DataFrame) -> DataFrame:
             .mapInPandas(cut, "doc_id long, from_word long, to_word long, clip binary"))
 
 
+VERIFIED, LEFTOVER, WHOLE = 0, 1, 2  # what a row of _verified stands for
+
+
 def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Verified stretches with ``code`` 0, and each other passage with the code of its words."""
+    """Verified stretches, and for all other passages the codes by which to compare them again."""
     for batch in batches:
         found = []
+
+        def add(kind: int, doc: int, source: int, start, end, code, spots) -> None:
+            size = len(start)
+            found.append((np.full(size, kind), np.full(size, doc), np.full(size, source), start, end, code, spots))
+
         for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
                                                batch["own"], batch["other"], strict=True):
-            words = own.split()
-            codes = whole_codes(tokens(words)) | np.uint64(1)
+            words, shared = own.split(), other.split()
+            runs = tokens(words)
+            codes = whole_codes(runs)
             failed = np.ones(len(codes), bool)
-            for a, b in repeated_words(words, other.split()):
+            for a, b in repeated_words(words, shared):
                 failed[a:max(b - LEAST_WORDS + 1, a)] = False
-                found.append(([doc], [at + a], [at + b], [source], [0]))
+                add(VERIFIED, doc, source, [at + a], [at + b], [0], [0])
             starts = np.flatnonzero(failed)
             if len(starts):
-                found.append((np.full(len(starts), doc), at + starts, at + starts + LEAST_WORDS,
-                              np.full(len(starts), source), codes[starts].view(np.int64)))
+                add(WHOLE, doc, source, at + starts, at + starts + LEAST_WORDS, codes[starts].view(np.int64), 0 * starts)
+                for code, place, first, last in leftover_groups(runs, np.isin(runs, tokens(shared)), failed):
+                    add(LEFTOVER, doc, source, at + first, at + last, code, spot(at + place, at + first, at + last))
         if found:
-            yield pd.DataFrame(dict(zip(["doc_id", "from_word", "to_word", "source_id", "code"],
+            yield pd.DataFrame(dict(zip(["kind", "doc_id", "source_id", "from_word", "to_word", "code", "spot"],
                                         map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
 
+def _checked(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    """The rows of :func:`_verified` for all candidates that ``windows`` give."""
+    regions = stored(candidate_regions(windows), "regions")
+    own = regions.select("doc_id", "from_word", "to_word")
+    source = regions.select("source_id", "source_from", "source_to").toDF(*own.columns)
+    clips = stored(_clips(texts, own.union(source)), "clips")
+    pairs = (regions.join(clips.withColumnRenamed("clip", "own"), own.columns)
+             .join(clips.toDF("source_id", "source_from", "source_to", "other"),
+                   ["source_id", "source_from", "source_to"]))
+    return stored(pairs.select("doc_id", "from_word", "source_id", "own", "other").mapInPandas(
+        _verified, "kind int, doc_id long, source_id long, from_word long, to_word long, code long, spot long"), "checked")
+
+
 def _equal_passages(failed: DataFrame) -> DataFrame:
     """Stretches of passages whose ``code`` an earlier document has, as verified ones are given."""
     places = failed.select("code", "doc_id", "from_word").distinct()
@@ -218,16 +260,11 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
-    regions = stored(candidate_regions(texts), "regions")
-    own = regions.select("doc_id", "from_word", "to_word")
-    source = regions.select("source_id", "source_from", "source_to").toDF(*own.columns)
-    clips = stored(_clips(texts, own.union(source)), "clips")
-    pairs = (regions.join(clips.withColumnRenamed("clip", "own"), own.columns)
-             .join(clips.toDF("source_id", "source_from", "source_to", "other"),
-                   ["source_id", "source_from", "source_to"]))
-    checked = stored(pairs.select("doc_id", "from_word", "source_id", "own", "other").mapInPandas(
-        _verified, "doc_id long, from_word long, to_word long, source_id long, code long"), "checked")
-    return checked.where("code = 0").drop("code").union(_equal_passages(checked.where("code != 0"))).distinct()
+    first = _checked(texts, texts.mapInPandas(_windows, "code long, doc_id long, spot long"))
+    again = _checked(texts, first.where(f"kind = {LEFTOVER}").select("code", "doc_id", "spot").distinct())
+    failed = first.union(again).where(f"kind = {WHOLE}")
+    return (first.union(again).where(f"kind = {VERIFIED}").select("doc_id", "from_word", "to_word", "source_id")
+            .union(_equal_passages(failed)).distinct())
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:

@@ -28,7 +28,7 @@ class UrlRule:
 
 
 def _host(url: str) -> str:
-    found = f"regexp_extract({url}, '^.*?://([^/?#]*)', 1)"
+    found = f"regexp_extract({url}, '^(?s:.*?)://([^/?#]*)', 1)"
     return f"translate({found}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 

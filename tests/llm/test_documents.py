@@ -121,6 +121,20 @@ def test_passages_after_a_common_phrase(spark):
     assert found <= copies and len(found) == len(copies), len(found)
 
 
+@pytest.mark.parametrize("length", [50, 52, 55])
+def test_edited_passages_after_a_common_phrase(spark, length):
+    phrase, texts, copies = words(40, 90), [], set()
+    texts.append((0, " ".join(words(60, 91) + phrase + words(60, 92))))
+    for i in range(1, 301):  # pairs of documents that share the phrase and some words after it, but for one
+        passage = phrase + words(length - 40, 100 + i)
+        changed = i % length
+        for k, part in enumerate((passage, passage[:changed] + ["changed"] + passage[changed + 1:])):
+            texts.append((2 * i + k, " ".join(words(60, 1000 * (k + 1) + i) + part + words(60, 5000 * (k + 1) + i))))
+        copies.add((2 * i + 1, 2 * i))
+    found = {(r.doc_id, r.source_id) for r in passages.repeated_passages(rows(spark, texts)).collect()}
+    assert found <= copies and len(found) >= 0.95 * len(copies), len(found)
+
+
 def test_short_edited_passages_share_a_signature():
     missed = dict.fromkeys((50, 55, 60), 0)
     for length in missed:
@@ -150,12 +164,13 @@ def test_contamination_against_windows(spark, odd_rows):
     bench = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, None), (None, "no id here"),
                                    (10, " ".join(item[:15]))], "item_id long, text string")
     texts = [(20, ", ".join(words(30, 41) + item[2:17] + words(10, 42))), (21, " ".join(item[:12])),
-             (22, "A TINY, item!" + " padding" * 100)]
+             (22, "A TINY, item!" + " padding" * 100), (23, "here is NO id here")]
     got = {r.doc_id: (r.n_words, r.n_hit, sorted(r.item_ids), r.contaminated) for r in
            decontaminate.contamination(rows(spark, texts), bench).collect()}
-    assert got == {20: (55, 15, [1, 10], True), 21: (12, 0, [], False), 22: (103, 2, [2], False)}
+    assert got == {20: (55, 15, [1, 10], True), 21: (12, 0, [], False), 22: (103, 2, [2], False),
+                   23: (5, 3, [], True)}
     docs = rows(spark, texts + odd_rows)
-    assert decontaminate.contamination(docs, bench).count() == len(odd_rows) + 3
+    assert decontaminate.contamination(docs, bench).count() == len(odd_rows) + 4
     assert decontaminate.contamination(docs, bench.limit(0)).where("contaminated").count() == 0
     assert decontaminate.drop_contaminated(docs, bench).count() == len(odd_rows) + 2
 

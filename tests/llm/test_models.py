@@ -56,13 +56,15 @@ def test_url_rules_and_trust(spark):
         (1, "https://GOOD.org/a?x", '<a href="https://friend.net/1">'), (2, "http://bad.com/en/1", ""),
         (3, "http://friend.net", ""), (4, "http://farm.net/x", "<a href='http://bad.com/en/1'>"),
         (5, "http://sub.good.org/no/1#f", ""), (6, None, None), (7, "no address", "x"), (7, "http://alone.net/", None),
+        (8, "\nsee\nhttp://A.org/x", ""),
     ], "page_id long, url string, html string")
     rules = [UrlRule("allow", "org"), UrlRule("block", "good.org", "/no/"), UrlRule("block", "bad.com")]
     got = {(r.page_id, r.host, r.path, r.rule, r.verdict) for r in judge_urls(pages, rules).collect()}
     assert got == {(1, "good.org", "/a", "org/", "allow"), (2, "bad.com", "/en/1", "bad.com/", "block"),
                    (3, "friend.net", "", None, "allow"), (4, "farm.net", "/x", None, "block"),
                    (5, "sub.good.org", "/no/1", "good.org/no/", "block"), (6, "", "", None, "allow"),
-                   (7, "", "", None, "allow"), (7, "alone.net", "/", None, "allow")}
+                   (7, "", "", None, "allow"), (7, "alone.net", "/", None, "allow"),
+                   (8, "a.org", "/x", "org/", "allow")}
     assert judge_urls(pages.limit(0), rules).count() == 0
 
 
