@@ -108,7 +108,7 @@ def spot(at: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
 def leftover_groups(runs: np.ndarray, known: np.ndarray, failed: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """As :func:`signature_groups`, by the tokens that are not ``known``, for the ``failed`` subsequences."""
     starts = np.flatnonzero(failed)
-    for seed in (s for seeds in SIGNATURES for s in seeds):
+    for seed, _ in SIGNATURES:
         at = minimum_places(runs, seed, known)[starts]
         new = np.flatnonzero(np.append(True, (at[1:] != at[:-1]) | (starts[1:] != starts[:-1] + 1)))
         last = starts[np.append(new[1:], len(starts)) - 1]
@@ -185,43 +185,51 @@ def _clips(docs: DataFrame, places: DataFrame) -> DataFrame:
                          for s in spans]
             yield pd.DataFrame(rows, columns=["doc_id", "from_word", "to_word", "clip"])
 
-    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("from_word", "to_word")).alias("spans"))
+    # Stored, so that Spark knows its size: the texts are only shuffled for a large one.
+    wanted = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("from_word", "to_word")).alias("spans")), "places")
     return (docs.join(wanted, "doc_id").select("doc_id", "bytes", "spans")
             .mapInPandas(cut, "doc_id long, from_word long, to_word long, clip binary"))
 
 
-VERIFIED, LEFTOVER, WHOLE = 0, 1, 2  # what a row of _verified stands for
+VERIFIED = "spot < 0"  # of the rows that _verified gives
 
 
-def _verified(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Verified stretches, and for all other passages the codes by which to compare them again."""
-    for batch in batches:
-        found = []
-
-        def add(kind: int, doc: int, source: int, start, end, code, spots) -> None:
-            size = len(start)
-            found.append((np.full(size, kind), np.full(size, doc), np.full(size, source), start, end, code, spots))
-
-        for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
-                                               batch["own"], batch["other"], strict=True):
-            words, shared = own.split(), other.split()
-            runs = tokens(words)
-            codes = whole_codes(runs)
-            failed = np.ones(len(codes), bool)
-            for a, b in repeated_words(words, shared):
-                failed[a:max(b - LEAST_WORDS + 1, a)] = False
-                add(VERIFIED, doc, source, [at + a], [at + b], [0], [0])
-            starts = np.flatnonzero(failed)
-            if len(starts):
-                add(WHOLE, doc, source, at + starts, at + starts + LEAST_WORDS, codes[starts].view(np.int64), 0 * starts)
-                for code, place, first, last in leftover_groups(runs, np.isin(runs, tokens(shared)), failed):
-                    add(LEFTOVER, doc, source, at + first, at + last, code, spot(at + place, at + first, at + last))
-        if found:
-            yield pd.DataFrame(dict(zip(["kind", "doc_id", "source_id", "from_word", "to_word", "code", "spot"],
-                                        map(np.concatenate, zip(*found, strict=True)), strict=True)))
+def _verified(last: bool):
+    """Verified stretches, and for all other passages the codes by which to compare them again.
 
-
-def _checked(texts: DataFrame, windows: DataFrame) -> DataFrame:
+    These stand for what a passage doesn't share with its source, or the ``last`` time for all
+    of its words.
+    """
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = []
+
+            def add(doc: int, source: int, start, end, code, spots) -> None:
+                found.append((np.full(len(start), doc), np.full(len(start), source), start, end, code, spots))
+
+            for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
+                                                   batch["own"], batch["other"], strict=True):
+                words, shared = own.split(), other.split()
+                runs = tokens(words)
+                failed = np.ones(max(len(runs) - SPAN + 1, 0), bool)
+                for a, b in repeated_words(words, shared):
+                    failed[a:max(b - LEAST_WORDS + 1, a)] = False
+                    add(doc, source, [at + a], [at + b], [0], [-1])
+                starts = np.flatnonzero(failed)
+                if last and len(starts):
+                    codes = whole_codes(runs)[starts].view(np.int64)
+                    add(doc, source, at + starts, at + starts + LEAST_WORDS, codes, 0 * starts)
+                elif len(starts):
+                    for code, place, low, high in leftover_groups(runs, np.isin(runs, tokens(shared)), failed):
+                        add(doc, source, at + low, at + high, code, spot(at + place, at + low, at + high))
+            if found:
+                yield pd.DataFrame(dict(zip(["doc_id", "source_id", "from_word", "to_word", "code", "spot"],
+                                            map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    return verify
+
+
+def _checked(texts: DataFrame, windows: DataFrame, last: bool) -> DataFrame:
     """The rows of :func:`_verified` for all candidates that ``windows`` give."""
     regions = stored(candidate_regions(windows), "regions")
     own = regions.select("doc_id", "from_word", "to_word")
@@ -231,7 +239,7 @@ def _checked(texts: DataFrame, windows: DataFrame) -> DataFrame:
              .join(clips.toDF("source_id", "source_from", "source_to", "other"),
                    ["source_id", "source_from", "source_to"]))
     return stored(pairs.select("doc_id", "from_word", "source_id", "own", "other").mapInPandas(
-        _verified, "kind int, doc_id long, source_id long, from_word long, to_word long, code long, spot long"), "checked")
+        _verified(last), "doc_id long, source_id long, from_word long, to_word long, code long, spot long"), "checked")
 
 
 def _equal_passages(failed: DataFrame) -> DataFrame:
@@ -260,11 +268,10 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     """
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select(
         F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
-    first = _checked(texts, texts.mapInPandas(_windows, "code long, doc_id long, spot long"))
-    again = _checked(texts, first.where(f"kind = {LEFTOVER}").select("code", "doc_id", "spot").distinct())
-    failed = first.union(again).where(f"kind = {WHOLE}")
-    return (first.union(again).where(f"kind = {VERIFIED}").select("doc_id", "from_word", "to_word", "source_id")
-            .union(_equal_passages(failed)).distinct())
+    first = _checked(texts, texts.mapInPandas(_windows, "code long, doc_id long, spot long"), last=False)
+    again = _checked(texts, first.where(f"NOT {VERIFIED}").select("code", "doc_id", "spot").distinct(), last=True)
+    return (first.union(again).where(VERIFIED).select("doc_id", "from_word", "to_word", "source_id")
+            .union(_equal_passages(again.where(f"NOT {VERIFIED}"))).distinct())
 
 
 def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
@@ -289,12 +296,16 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut except where it occurs first.
 
     All columns are kept, and ``n_chars`` is counted anew for cut texts if there is one.
-    Documents of which nothing is left go. Rows are told apart by their place in the order of
-    ids, those without an id last, so missing and repeated ids are safe.
+    Documents of which nothing is left go. Where ids are missing or repeated, rows are told
+    apart by their place in the order of ids, those without an id last. ``docs`` is read
+    several times, so it should be a stored table.
     """
     columns = docs.columns
-    docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
-        "_row", F.monotonically_increasing_id()), "numbered")
+    if docs.groupBy("doc_id").count().where("doc_id IS NULL OR count > 1").isEmpty():
+        docs = docs.withColumn("_row", F.col("doc_id").cast("long"))
+    else:
+        docs = stored(docs.orderBy(F.col("doc_id").asc_nulls_last(), F.xxhash64("text")).withColumn(
+            "_row", F.monotonically_increasing_id()), "numbered")
     found = repeated_passages(docs.select(F.col("_row").alias("doc_id"), "text"))
     spans = stored(found.groupBy(F.col("doc_id").alias("_cut_row")).agg(
         F.collect_set(F.struct(F.col("from_word").alias("first"), F.col("to_word").alias("end"))).alias("_spans")),
