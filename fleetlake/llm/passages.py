@@ -185,8 +185,8 @@ def _clips(docs: DataFrame, places: DataFrame) -> DataFrame:
                          for s in spans]
             yield pd.DataFrame(rows, columns=["doc_id", "from_word", "to_word", "clip"])
 
-    # Stored, so that Spark knows its size: the texts are only shuffled for a large one.
-    wanted = stored(places.groupBy("doc_id").agg(F.collect_set(F.struct("from_word", "to_word")).alias("spans")), "places")
+    # As many places as texts: both are dealt by id, whatever their size.
+    wanted = places.groupBy("doc_id").agg(F.collect_set(F.struct("from_word", "to_word")).alias("spans")).hint("merge")
     return (docs.join(wanted, "doc_id").select("doc_id", "bytes", "spans")
             .mapInPandas(cut, "doc_id long, from_word long, to_word long, clip binary"))
 
@@ -310,7 +310,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = stored(found.groupBy(F.col("doc_id").alias("_cut_row")).agg(
         F.collect_set(F.struct(F.col("from_word").alias("first"), F.col("to_word").alias("end"))).alias("_spans")),
         "spans")
-    joined = docs.join(spans, docs["_row"] == spans["_cut_row"], "left")
+    joined = docs.join(spans.hint("merge"), docs["_row"] == spans["_cut_row"], "left")
     cut = joined.withColumn("text", _without(docs["text"].cast("binary"), F.col("_spans")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.expr("IF(_spans IS NULL, n_chars, length(text))").cast(
