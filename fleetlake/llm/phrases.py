@@ -27,7 +27,7 @@ from fleetlake.llm.tables import stored, text_bytes
 
 LONGEST = 4
 LEAST_COUNT = 30
-SHARD_BYTES = 8 << 20  # of text under one index
+SHARD_BYTES = 3 << 20  # of text under one index
 TABLE_BITS = 25
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 BREAK = 0  # the word id between pieces of text
