@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Devices send ISO-8601 text: a date, 'T' or one space, a time with an optional
 # fraction of a second, and an optional 'Z' or +hh:mm / -hh:mm offset.
-ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_EVENT_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?\z"
 
 # Batches are the landing hours counted from this instant (UTC).
 BATCH_ORIGIN = "2025-06-02 00:00:00"

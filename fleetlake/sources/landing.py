@@ -115,7 +115,7 @@ def corrupt_files(files: DataFrame) -> DataFrame:
 
 
 def object_texts(files: DataFrame) -> DataFrame:
-    """Raw JSON text of every record object (``source_file``, ``_text``).
+    """Raw JSON text of every record object (``source_file``, ``landed_at``, ``_text``).
 
     Array elements are re-split as text so that number tokens keep their form
     (``1.0`` stays fractional), which schema inference needs.
@@ -124,7 +124,7 @@ def object_texts(files: DataFrame) -> DataFrame:
     p = F.btrim(F.col("payload"), F.lit(BLANKS))
     elems = F.when(p.startswith("["), F.from_json(p, "array<string>")) \
         .otherwise(F.filter(F.split(p, "\n"), lambda line: F.btrim(line, F.lit(BLANKS)) != ""))
-    return parsed.select("source_file", F.explode(elems).alias("_text")) \
+    return parsed.select("source_file", "landed_at", F.explode(elems).alias("_text")) \
         .filter(F.coalesce(F.schema_of_variant(F.try_parse_json("_text")).startswith("OBJECT"),
                            F.lit(False)))
 

@@ -69,3 +69,8 @@ def test_batch_no_counts_landing_hours(spark):
     df = spark.createDataFrame([("2025-06-02 00:00:00",), ("2025-06-02 00:59:59",), ("2025-06-03 01:00:00",)],
                                "t string").select(F.col("t").cast("timestamp").alias("t"))
     assert [r[0] for r in df.select(batch_no("t")).collect()] == [0, 0, 25]
+
+
+def test_event_time_refuses_a_final_line_feed(spark):
+    df = spark.createDataFrame([("2025-06-02T00:00:00\n",), ("2025-06-02T00:00:00",)], "t string")
+    assert [r[0] is None for r in df.selectExpr(parse_event_ts_sql("t")).collect()] == [True, False]
