@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetlake.operators import dimension as dimops
+from fleetlake.operators.places import depot_dwell, misattributed_days, observed_depots
 from fleetlake.operators.summary import truck_day_summary
 from fleetlake.operators.tracks import with_segments
 from fleetlake.plans import reports as R
@@ -30,6 +31,7 @@ from fleetlake.sources.dimension_table import (
     create_dimension_if_absent,
     read_dimension,
 )
+from fleetlake.sources.dimension_versions import apply_loads_as_versions, read_versions
 from fleetlake.sources.tables import read_input
 from fleetlake.streaming import windows as W
 from fleetlake.streaming.sinks import read_parquet_table, write_text_file
@@ -135,6 +137,33 @@ def load_truck_dimension(spark, d):
     return read_dimension(spark, path)
 
 
+def _stored_versions(spark, d) -> DataFrame:
+    configure(spark)
+    path = new_work_dir(spark, "truck-versions")
+    apply_loads_as_versions(spark, path, _dim(spark, d), read_input(spark, d, "truck_loads"))
+    return read_versions(spark, path)
+
+
+def version_truck_dimension(spark, d):
+    """Every version of each truck's attributes, with the time that it held."""
+    return _stored_versions(spark, d)
+
+
+def misattributed_truck_days(spark, d):
+    """Distance credited to another driver than the truck had at the time."""
+    return misattributed_days(_segments(spark, d), _dim(spark, d), _stored_versions(spark, d))
+
+
+def depot_dwell_times(spark, d):
+    """Seconds that each truck spent at its home depot per day."""
+    return depot_dwell(_silver(spark, d), read_input(spark, d, "depot_sites"))
+
+
+def observed_home_depots(spark, d):
+    """The depot that each truck really works around, next to the recorded one."""
+    return observed_depots(_silver(spark, d), read_input(spark, d, "depot_sites"))
+
+
 def validate_truck_loads(spark, d):
     configure(spark)
     return dimops.validate_loads(_dim(spark, d), read_input(spark, d, "truck_loads"))
