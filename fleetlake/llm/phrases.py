@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from fleetlake.llm.tables import stored, text_bytes
 LONGEST = 4
 LEAST_COUNT = 30
 SHARD_BYTES = 3 << 20  # of text under one index
+BATCH_ROWS = 500
 TABLE_BITS = 25
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz.........")
 BREAK = 0  # the word id between pieces of text
@@ -43,15 +43,19 @@ class WordIndex:
 
     def __init__(self, ids: np.ndarray, depth: int):
         ids = np.append(ids, BREAK)
-        self.ids, self.n, self.depth = ids, len(ids), depth
+        self.ids, self.n, self.depth, self.sides = ids, len(ids), depth, {}
         count = np.bincount(ids)
         start = np.cumsum(count) - count
         self.words = np.flatnonzero(count[1:]) + 1
         self.phrases = np.array([start[self.words], start[self.words], count[self.words]])
 
-    @cache
     def side(self, side: int) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbour of each row, and all ``neighbour * n + row``, sorted."""
+        """The neighbour of each row, and all ``neighbour * n + row``, sorted; made when first used."""
+        if side not in self.sides:
+            self.sides[side] = self._sorted_side(side)
+        return self.sides[side]
+
+    def _sorted_side(self, side: int) -> tuple[np.ndarray, np.ndarray]:
         ids = self.ids[::-1] if side else self.ids
         rank, length = ids.astype(np.int64), 1
         while True:  # from ranks by so many words to ranks by twice as many
@@ -105,17 +109,17 @@ def _known(table: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, list[bytes]]]:
     """``(lang, word ids, words)`` of each shard; id 0 is a break, and id k the word k - 1."""
+    waiting: dict[str, list[bytes]] = {}
+    size = Counter()
     for batch in batches:
-        waiting: dict[str, list[bytes]] = {}
-        size = Counter()
         for lang, text in zip(batch["lang"].to_pylist(), batch["bytes"], strict=True):
             waiting.setdefault(lang, []).append(text.as_py())
             size[lang] += len(waiting[lang][-1])
             if size[lang] >= SHARD_BYTES:
                 yield lang, *_word_ids(waiting.pop(lang))
                 size[lang] = 0
-        for lang, texts in waiting.items():
-            yield lang, *_word_ids(texts)
+    for lang, texts in waiting.items():
+        yield lang, *_word_ids(texts)
 
 
 def _word_ids(texts: list[bytes]) -> tuple[np.ndarray, list[bytes]]:
@@ -187,6 +191,8 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT) -> tuple[Data
 
     ``(lang, phrase, length, f)`` and ``(lang, n)``.
     """
+    # Texts reach Python in small batches, so that a worker holds little besides its index.
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), text_bytes().alias("bytes"))
     mask = (1 << TABLE_BITS) - 1
     all_words = stored(_summed(texts, _all_words), "words")
