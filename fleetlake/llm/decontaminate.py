@@ -16,7 +16,9 @@ WINDOW_WORDS = 13
 # A table of at most so many windows (some 200 bytes each) is sent to every executor;
 # a larger one is joined by shuffling instead.
 BROADCAST_WINDOWS = 500_000
-SLOTS = 1 << 18  # of the bit table; a fuller one lets more windows through to verification
+# The bit table has eight slots or more for each window, within these bounds. Only beyond some
+# 500,000 windows does it get fuller, and lets more of the corpus through to verification.
+LEAST_SLOTS, MOST_SLOTS = 1 << 18, 1 << 22
 HEAD_WORDS = 3
 
 # Words are ASCII letters and digits and everything beyond ASCII, with A-Z folded.
@@ -39,15 +41,20 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
             .groupBy("passage", "length").agg(F.collect_set("item_id").alias("item_ids")))
 
 
-def _slot(words: str, at: str, head: int) -> str:
-    return f"pmod(xxhash64({', '.join(f'{words}[{at} + {k}]' for k in range(head))}), {SLOTS})"
+def slots_for(n_windows: int) -> int:
+    """Size of the bit table for so many test windows, a power of two."""
+    return min(max(LEAST_SLOTS, 1 << (8 * n_windows).bit_length()), MOST_SLOTS)
 
 
-def _bit_table(windows: DataFrame, head: int) -> DataFrame:
+def _slot(words: str, at: str, head: int, slots: int) -> str:
+    return f"pmod(xxhash64({', '.join(f'{words}[{at} + {k}]' for k in range(head))}), {slots})"
+
+
+def _bit_table(windows: DataFrame, head: int, slots: int) -> DataFrame:
     """One row: an array that is true at the slots where some window begins."""
-    taken = (windows.selectExpr("split(passage, ' ') AS words").selectExpr(f"{_slot('words', '0', head)} AS id")
+    taken = (windows.selectExpr("split(passage, ' ') AS words").selectExpr(f"{_slot('words', '0', head, slots)} AS id")
              .distinct().withColumn("taken", F.lit(True)))
-    return (windows.sparkSession.range(SLOTS).join(taken, "id", "left")
+    return (windows.sparkSession.range(slots).join(taken, "id", "left")
             .agg(F.array_sort(F.collect_list(F.struct("id", F.coalesce("taken", F.lit(False)).alias("taken"))))
                  .alias("slots")).selectExpr("slots.taken AS taken"))
 
@@ -60,14 +67,16 @@ def window_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORD
     windows = stored(item_windows(benchmark, window), "item-windows")
     lengths = sorted(r[0] for r in windows.select("length").distinct().collect())  # as many as a window has words
     head = min([HEAD_WORDS, *lengths])
-    taken = stored(_bit_table(windows, head), "item-slots").scalar()
-    if windows.count() <= BROADCAST_WINDOWS:
+    n_windows = windows.count()
+    slots = slots_for(n_windows)
+    taken = stored(_bit_table(windows, head, slots), "item-slots").scalar()
+    if n_windows <= BROADCAST_WINDOWS:
         windows = F.broadcast(windows)
     texts = docs.select(text_key().alias("text_key"), F.expr(WORDS).alias("words"), taken.alias("taken"))
     maybe = texts.selectExpr(
         "text_key", "words",
         f"filter(IF(size(words) >= {head}, sequence(0, size(words) - {head}), array()),"
-        f" i -> taken[{_slot('words', 'i', head)}]) AS starts")
+        f" i -> taken[{_slot('words', 'i', head, slots)}]) AS starts")
     sizes = ", ".join(map(str, lengths)) or "0"
     passages = maybe.selectExpr("text_key", f"""inline(flatten(transform(starts, i -> transform(
         filter(array({sizes}), n -> i + n <= size(words)),
