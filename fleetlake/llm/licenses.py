@@ -7,12 +7,14 @@ overlapping detections the widest wins, and of equally wide ones that of the fir
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontaminate import N_WORDS, WORDS
+from fleetlake.llm.license_texts import IDENTIFIERS, SENTENCES
 from fleetlake.llm.tables import text_key
 
 # License families: label, keyword, pattern of the name, and versions ('' for none). The
@@ -23,7 +25,7 @@ FAMILIES = (
     ("agpl", "gnu", "gnu affero general public license", ("1 0", "3 0", "3", "")),
     ("gfdl", "gnu", "gnu free documentation license", ("1 1", "1 2", "1 3", "")),
     ("apache", "apache", "apache (?:software )?license", ("1 0", "1 1", "2 0", "2", "")),
-    ("mit", "mit", "(?:mit|expat) license", ("",)),
+    ("mit", "mit", "mit license", ("",)),
     ("bsd", "bsd", "(?:(?:2|3|4|two|three|four) clause )?bsd license", ("",)),
     ("mpl", "mozilla", "mozilla public license", ("1 0", "1 1", "2 0", "")),
     ("epl", "eclipse", "eclipse public license", ("1 0", "2 0", "")),
@@ -47,13 +49,18 @@ FAMILIES = (
 )
 # How a notice introduces the name, and how sure that makes a grant.
 FORMS = (("(?:is |are )?(?:licensed|released|distributed|available) under (?:the terms of )?(?:the |a )?", 1.0),
-         ("spdx license identifier ", 1.0), ("(?:subject to|according to|terms of) (?:the )?", 0.9), ("", 0.6))
+         ("(?:subject to|according to|terms of) (?:the )?", 0.9), ("", 0.6))
+# An identifier follows the tag itself or, in an expression, "or" and "and".
+TAGGED = "(?<= license identifier| license identifier [a-z0-9 ]{1,80} (?:or|and)) "
 # Phrases whose every place is counted; their labels always stay.
 BASE = (("gpl", "gnu", "gnu general public license"), ("apache", "apache", "apache license"),
         ("cc-by", "by", "cc by"), ("mit", "mit", "mit license"))
 # Every notice has one of these in the text as it is, so that most texts aren't split at all.
-RAW_GATE = ("licen", "cc", "creative", "spdx")
-GATE = (" licen", " cc by ", " cc0 ", " unlicense ", " creative commons ", " spdx ")
+RAW_GATE = ("licen", "cc", "creative", "spdx", "gpl", "hereby", "copyright", "redistribut", "endorse", "advertising",
+            "liable", "domain", "perl", "openssl", "apache", "mulan")
+GATE = (" licen", " cc by ", " cc0 ", " unlicense ", " creative commons ", " spdx ", "gpl", " hereby ", " copyright ",
+        " redistribution ", " endorse or promote ", " advertising materials ", " held liable ", " public domain ",
+        " perl itself ", " openssl project ", " apache ", " mulan psl ")
 
 
 @dataclass(frozen=True)
@@ -67,10 +74,14 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """All rules, the most specific first: introduced before bare, versioned before not."""
-    found = [(label + ("-" + version.replace(" ", ".") if version else ""), keyword,
-              f" {intro}{name}" + (f" (?:version |v )?{version}" if version else ""), score)
-             for intro, score in FORMS for label, keyword, name, versions in FAMILIES for version in versions]
+    """All rules, the most specific first: identifiers, sentences, then names by how they are introduced."""
+    found = [(name.lower(), "spdx", TAGGED + " ".join(re.findall("[a-z0-9]+", name.lower())), 1.0) for name in IDENTIFIERS]
+    for line in SENTENCES:
+        label, keyword, pattern = line.split(" | ")
+        found.append((label, keyword, f" {pattern}", 0.9))
+    found += [(label + ("-" + version.replace(" ", ".") if version else ""), keyword,
+               f" {intro}{name}" + (f" (?:version |v )?{version}" if version else ""), score)
+              for intro, score in FORMS for label, keyword, name, versions in FAMILIES for version in versions]
     rules = [Rule(i, *rule) for i, rule in enumerate(found)]
     return rules + [Rule(len(found) + i, label, keyword, f" {phrase}", 0.5, True)
                     for i, (label, keyword, phrase) in enumerate(BASE)]

@@ -269,6 +269,28 @@ def test_license_notices(spark, odd_rows):
     assert len({r.pattern for r in licenses.signature_rules()}) > 200
 
 
+@pytest.mark.parametrize(("text", "labels"), [
+    ("SPDX-License-Identifier: MIT", ["mit"]),
+    ("SPDX-License-Identifier: Apache-2.0", ["apache-2.0"]),
+    ("// SPDX-License-Identifier: GPL-3.0-only", ["gpl-3.0-only"]),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["apache-2.0", "mit"]),
+    ("Released as GPLv3.", ["gpl-3.0"]),
+    ("See the BSD-3-Clause license.", ["bsd-3-clause"]),
+    ("Under the Expat license", ["mit"]),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted", ["bsd"]),
+    ("This is free and unencumbered software released into the public domain.", ["unlicense"]),
+    ("The domain is public, and he was held liable.", []),
+])
+def test_license_signatures(spark, text, labels):
+    assert licenses.license_scan(rows(spark, [(1, text)])).first().labels == labels
+
+
+def test_license_rules_are_gated():
+    """Every keyword stands in its own pattern, so that the prefilter loses no place."""
+    for rule in licenses.signature_rules():
+        assert rule.keyword == "spdx" or rule.keyword in rule.pattern, rule
+
+
 def test_slots_ignore_spacing():
     assert (linear.ngram_slots(b"a  b\n c") == linear.ngram_slots(b"a b c")).all()
     assert len(linear.ngram_slots(b"")) == 0
