@@ -46,7 +46,8 @@ def truck_bucket(n_buckets: int = DEFAULT_BUCKETS):
 
 
 def _touched(rows: DataFrame, n_buckets: int) -> DataFrame:
-    return rows.select(truck_bucket(n_buckets).alias(BUCKET)).distinct()
+    """The buckets of ``rows``: so few that the table they select from needs no shuffle."""
+    return F.broadcast(rows.select(truck_bucket(n_buckets).alias(BUCKET)).distinct())
 
 
 def upsert_latest_positions(spark: SparkSession, new_rows: DataFrame, path: str,
