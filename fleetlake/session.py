@@ -15,6 +15,8 @@ SESSION_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Event ids and positions take most of the room in every table, and shrink well.
+    "spark.sql.parquet.compression.codec": "zstd",
     # A delivered object that repeats a key is still one record; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
