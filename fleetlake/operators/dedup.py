@@ -87,7 +87,9 @@ def mark_batch_survivors(rows: DataFrame, history_ids: DataFrame | None = None,
     ok = valid or "true"
     group_key = (f"named_struct('k', {key}, 'b', CASE WHEN {key} IS NULL OR NOT {ok} THEN {batch} "
                  f"ELSE -1L END, 'v', {ok})")
-    rows = rows.selectExpr("*", f"{group_key} AS _grp").repartition("_grp")
+    # The key travels inside the group only.
+    rows = rows.selectExpr(*[c for c in cols if c not in (key, valid)], f"{group_key} AS _grp").repartition("_grp")
+    restored = [f"_grp.k AS {c}" if c == key else f"_grp.v AS {c}" if c == valid else c for c in cols]
     if history_ids is not None:
         seen = (history_ids.where(f"{key} IS NOT NULL")
                 .selectExpr(f"named_struct('k', {key}, 'b', -1L, 'v', true) AS _grp")
@@ -97,8 +99,8 @@ def mark_batch_survivors(rows: DataFrame, history_ids: DataFrame | None = None,
         rows = rows.selectExpr("*", "CAST(NULL AS BOOLEAN) AS _seen")
     per_batch = f"PARTITION BY _grp, {batch}"
     return rows.selectExpr(
-        *cols, f"{ok} AND row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
-        f"CASE WHEN {key} IS NULL OR NOT {ok} THEN 1L ELSE count(1) OVER ({per_batch}) END AS _copies",
+        *restored, f"_grp.v AND row_number() OVER ({per_batch} ORDER BY {order}) = 1 AS _batch_kept",
+        f"CASE WHEN _grp.k IS NULL OR NOT _grp.v THEN 1L ELSE count(1) OVER ({per_batch}) END AS _copies",
         f"min({batch}) OVER (PARTITION BY _grp) AS _first_batch", "_seen",
     ).selectExpr(*cols, "_copies", "_batch_kept",
                  f"_batch_kept AND {batch} = _first_batch AND _seen IS NULL AS _inserted")
