@@ -50,7 +50,7 @@ def _changed_tables(spark: SparkSession, paths: RefinePaths, delivered: DataFram
     silver = read_parquet_table(spark, paths.silver, _stored(SILVER)).withColumn("_group", F.expr(GROUP))
     fresh = silver_rows(after, dim).join(commits, "batch_no")
     changed = silver.join(groups, "_group", "left_semi").select(COMMIT).union(fresh.select(COMMIT)).distinct()
-    kept = silver.join(groups, "_group", "left_anti").drop("_group").join(changed, COMMIT, "left_semi")
+    kept = silver.join(groups, "_group", "left_anti").drop("_group").join(F.broadcast(changed), COMMIT, "left_semi")
 
     quarantine = read_parquet_table(spark, paths.quarantine, _stored(QUARANTINE))
     rejected = quarantine.join(withdrawn, "source_file", "left_semi").select(COMMIT).distinct()
@@ -64,7 +64,7 @@ def _changed_tables(spark: SparkSession, paths: RefinePaths, delivered: DataFram
     counted = metrics.withColumn("_latest", latest).join(difference, F.expr("_latest AND batch_id = _batch"), "left")
     return {
         "silver": kept.unionByName(fresh),
-        "quarantine": quarantine.join(rejected, COMMIT, "left_semi").join(withdrawn, "source_file", "left_anti"),
+        "quarantine": quarantine.join(F.broadcast(rejected), COMMIT, "left_semi").join(withdrawn, "source_file", "left_anti"),
         "metrics": counted.withColumns({c: F.expr(f"{c} + coalesce(_{c}, 0L)") for c in COUNTS})
                           .where("processed_count > 0").select(*BATCH_METRICS.fieldNames(), REPLACES, COMMIT),
     }
@@ -90,7 +90,8 @@ def withdraw_files(spark: SparkSession, paths: RefinePaths, delivered: DataFrame
         write_text_file(spark, f"{aside}/prepared", name)
     for table in ("quarantine", "silver"):
         schema = _stored(SILVER if table == "silver" else QUARANTINE)
-        overwrite_partitions(spark.read.schema(schema).parquet(f"{aside}/{table}"), getattr(paths, table), COMMIT)
+        overwrite_partitions(spark.read.schema(schema).parquet(f"{aside}/{table}"), getattr(paths, table), COMMIT,
+                             spread=("truck_id", "event_ts"))  # one micro-batch may hold a whole backlog
     # Metrics are replaced whole: a batch without a row there has no rows for readers of the others.
     schema = _stored(StructType(BATCH_METRICS.fields + [StructField(REPLACES, BooleanType())]))
     (spark.read.schema(schema).parquet(f"{aside}/metrics").write.mode("overwrite")
