@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -42,6 +42,7 @@ SIGNATURES = ((0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F), (0x165667B19E3779F9, 0xD
               (0x1D8E4E27C47D124F, 0xEB44ACCAB455D165))
 BLOCK = 1 << 20  # tokens of a very long text that are handled at once
 STRIDE = 32  # tokens between places of one signature in a row; less than SPAN
+ROWS_AT_ONCE = 1 << 17  # found rows that a task holds before it hands them on
 CLIP = 64  # clips of the first occurrence are aligned to so many words and so shared
 
 
@@ -116,16 +117,32 @@ def leftover_groups(runs: np.ndarray, known: np.ndarray, failed: np.ndarray) ->
         yield code.view(np.int64), at[new], starts[new], last
 
 
+def _frames(found: Iterable[tuple[np.ndarray, ...]], names: list[str]) -> Iterator[pd.DataFrame]:
+    """The rows of all arrays, handed on as soon as there are ``ROWS_AT_ONCE``."""
+    def frame() -> pd.DataFrame:
+        return pd.DataFrame(dict(zip(names, map(np.concatenate, zip(*held, strict=True)), strict=True)))
+
+    held, rows = [], 0
+    for arrays in found:
+        held.append(arrays)
+        rows += len(arrays[0])
+        if rows >= ROWS_AT_ONCE:
+            yield frame()
+            held, rows = [], 0
+    if held:
+        yield frame()
+
+
 def _windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = []
-        for doc, text in zip(batch["doc_id"], batch["bytes"], strict=True):
-            words = text.lower().split()
-            if len(words) >= LEAST_WORDS:
-                for code, at, first, last in signature_groups(tokens(words)):
-                    found.append((code, np.full(len(code), doc), spot(at, first, last)))
-        if found:
-            yield pd.DataFrame(dict(zip(["code", "doc_id", "spot"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
+    def found() -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for doc, text in zip(batch["doc_id"], batch["bytes"], strict=True):
+                words = text.lower().split()
+                if len(words) >= LEAST_WORDS:
+                    for code, at, first, last in signature_groups(tokens(words)):
+                        yield code, np.full(len(code), doc), spot(at, first, last)
+
+    return _frames(found(), ["code", "doc_id", "spot"])
 
 
 def repeated_words(member: list[bytes], source: list[bytes]) -> list[tuple[int, int]]:
@@ -200,13 +217,8 @@ def _verified(last: bool):
     These stand for what a passage doesn't share with its source, or the ``last`` time for all
     of its words.
     """
-    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def found(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
         for batch in batches:
-            found = []
-
-            def add(doc: int, source: int, start, end, code, spots) -> None:
-                found.append((np.full(len(start), doc), np.full(len(start), source), start, end, code, spots))
-
             for doc, at, source, own, other in zip(batch["doc_id"], batch["from_word"], batch["source_id"],
                                                    batch["own"], batch["other"], strict=True):
                 words, shared = own.split(), other.split()
@@ -214,17 +226,20 @@ def _verified(last: bool):
                 failed = np.ones(max(len(runs) - SPAN + 1, 0), bool)
                 for a, b in repeated_words(words, shared):
                     failed[a:max(b - LEAST_WORDS + 1, a)] = False
-                    add(doc, source, [at + a], [at + b], [0], [-1])
+                    yield of_pair(doc, source, [at + a], [at + b], [0], [-1])
                 starts = np.flatnonzero(failed)
                 if last and len(starts):
                     codes = whole_codes(runs)[starts].view(np.int64)
-                    add(doc, source, at + starts, at + starts + LEAST_WORDS, codes, 0 * starts)
+                    yield of_pair(doc, source, at + starts, at + starts + LEAST_WORDS, codes, 0 * starts)
                 elif len(starts):
                     for code, place, low, high in leftover_groups(runs, np.isin(runs, tokens(shared)), failed):
-                        add(doc, source, at + low, at + high, code, spot(at + place, at + low, at + high))
-            if found:
-                yield pd.DataFrame(dict(zip(["doc_id", "source_id", "from_word", "to_word", "code", "spot"],
-                                            map(np.concatenate, zip(*found, strict=True)), strict=True)))
+                        yield of_pair(doc, source, at + low, at + high, code, spot(at + place, at + low, at + high))
+
+    def of_pair(doc: int, source: int, start, end, code, spots) -> tuple[np.ndarray, ...]:
+        return np.full(len(start), doc), np.full(len(start), source), start, end, code, spots
+
+    def verify(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        return _frames(found(batches), ["doc_id", "source_id", "from_word", "to_word", "code", "spot"])
 
     return verify
 
@@ -285,13 +300,16 @@ def cut_words(text: bytes, spans: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, text[at:]])
 
 
-@pandas_udf(StringType())
-def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+def _cut_texts(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else t.decode() if s is None else
                       cut_words(t, [(x["first"], x["end"]) for x in s]).decode()
                       for t, s in zip(texts, spans, strict=True)], dtype=object)
 
 
+# Spark would repeat a deterministic function where its result is filtered: each text cut twice, by two processes.
+_without = pandas_udf(_cut_texts, StringType()).asNondeterministic()
+
+
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``docs`` with every repeated passage cut except where it occurs first.
 

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 import xxhash
 
@@ -92,6 +93,20 @@ def test_cuts_stay_with_their_text_whatever_the_ids(spark):
     assert left == {first, " ".join(words(70, 83)) + " ", alone, " end", " more"}
 
 
+def test_texts_are_cut_once(spark):
+    shared = " ".join(words(60, 84))
+    cut = passages.drop_repeated_passages(rows(spark, [(1, shared), (2, f"{shared} end")]))
+    assert cut._jdf.queryExecution().optimizedPlan().toString().count("_cut_texts(") == 1
+    assert {r.text for r in cut.collect()} == {shared, " end"}
+
+
+def test_found_rows_are_handed_on_in_small_frames():
+    batch = pd.DataFrame({"doc_id": range(2000), "bytes": [" ".join(words(400, i)).encode() for i in range(2000)]})
+    frames = list(passages._windows(iter([batch])))
+    assert len(frames) > 1 and max(map(len, frames)) < passages.ROWS_AT_ONCE + 400
+    assert list(dict.fromkeys(d for f in frames for d in f["doc_id"].unique())) == list(range(2000))
+
+
 def test_repeated_passages(spark, odd_rows):
     shared, edited = words(60, 10), words(120, 11)
     changed = edited[:60] + ["changed"] + edited[61:]
